@@ -14,9 +14,16 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel import operators as op
+from pricepanel import streaming
+from pricepanel.operators.audit import utc_date
 from pricepanel.operators.common import latest_trade_date
+from pricepanel.operators.ingest import RAW_COLUMNS
+from pricepanel.plans import storage
+from pricepanel.plans.marts import materialize_marts as _materialize
+from pricepanel.session import run_folder
 from pricepanel.sources import read_api_requests, read_feed, read_landing_batches, read_symbol_config, table_path
 
 
@@ -405,3 +412,81 @@ def symbol_scorecard(spark, data_dir):
 def asset_class_overview(spark, data_dir):
     b = bars(spark, data_dir)
     return op.asset_class_overview(b, op.ticker_summary(b), op.daily_returns(b))
+
+
+# -- sinks: landing, loading, refresh, marts ----------------------------------
+
+
+def raw_run_date(raw_df: DataFrame):
+    """Run date of the loading jobs: the latest UTC date among the raw bar instants."""
+    return raw_df.agg(F.max(utc_date("bar_time"))).scalar()
+
+
+def raw_bar_load(spark, data_dir):
+    """Validate and deduplicate every landed row into a fresh raw table; return the stored table."""
+    out = run_folder(spark, "raw-bar-load")
+    storage.load_raw(feed(spark, data_dir), f"{out}/raw", f"{out}/quarantine")
+    return storage.read_raw_table(spark, f"{out}/raw")
+
+
+def history_backfill(spark, data_dir):
+    """Land five years of configured symbols' bars as one batch and load them into a new raw table."""
+    out = run_folder(spark, "history-backfill")
+    r = raw(spark, data_dir)
+    rows = op.history_window(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
+    landing = f"{out}/landing/backfill"
+    rows.write.mode("overwrite").parquet(landing)
+    storage.upsert_raw(spark.read.parquet(landing), f"{out}/raw", f"{out}/staging")
+    return storage.read_raw_table(spark, f"{out}/raw")
+
+
+def daily_increment(spark, data_dir):
+    """Land each configured symbol's newest bar as its own batch and upsert it; return the increment."""
+    out = run_folder(spark, "daily-increment")
+    r = raw(spark, data_dir)
+    rows = op.latest_bar_per_symbol(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
+    landing = f"{out}/landing/increment"
+    rows.write.mode("overwrite").parquet(landing)
+    landed = spark.read.parquet(landing)
+    storage.upsert_raw(landed, f"{out}/raw", f"{out}/staging")
+    return landed.select(*RAW_COLUMNS)
+
+
+def land_batches(spark, data_dir):
+    """Write every landed batch to its own folder; return the manifest of what was written."""
+    out = run_folder(spark, "land-batches")
+    return storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+
+
+def incremental_refresh(spark, data_dir):
+    """Land every batch, then stream them into the raw table with a checkpoint; return the table."""
+    out = run_folder(spark, "incremental-refresh")
+    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+    streaming.incremental_refresh(spark, f"{out}/landing", f"{out}/raw", f"{out}/checkpoint", f"{out}/work")
+    return storage.read_raw_table(spark, f"{out}/raw")
+
+
+def streaming_market_daily(spark, data_dir):
+    """Stream every landed batch and keep the per-date market summary current; return it."""
+    out = run_folder(spark, "streaming-market-daily")
+    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+    streaming.streaming_market_daily(
+        spark, f"{out}/landing", f"{out}/raw", f"{out}/result", f"{out}/checkpoint", f"{out}/work"
+    )
+    return streaming.current_market_daily(spark, f"{out}/result")
+
+
+def streaming_latest_close(spark, data_dir):
+    """Stream every landed batch and keep each symbol's latest close current; return it."""
+    out = run_folder(spark, "streaming-latest-close")
+    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+    streaming.streaming_latest_close(
+        spark, f"{out}/landing", f"{out}/raw", f"{out}/result", f"{out}/checkpoint", f"{out}/work"
+    )
+    return streaming.current_latest_close(spark, f"{out}/result")
+
+
+def materialize_marts(spark, data_dir):
+    """Rebuild every analytic mart as a stored table; return the manifest of row counts."""
+    out = run_folder(spark, "marts")
+    return _materialize(bars(spark, data_dir), out, as_of="latest")
