@@ -395,6 +395,20 @@ def worst_day_recovery(spark, data_dir):
 
 # -- lookups and overviews ----------------------------------------------------
 
+# A typed compare list as a user might send it: mixed case, stray spaces, an
+# empty item and a repeat.
+DEFAULT_COMPARE_TEXT = " gc=f, Si=F ,hg=f,,GC=F "
+DEFAULT_SNAPSHOT_SYMBOL = "GC=F"
+
+
+def compare_tickers(spark, data_dir, symbols: str = DEFAULT_COMPARE_TEXT, per_symbol: bool = False):
+    return op.compare_tickers(lookup_table(spark, data_dir), symbols, per_symbol)
+
+
+def ticker_snapshot(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL):
+    return op.ticker_snapshot(lookup_table(spark, data_dir), symbol)
+
+
 
 def lookup_request_answers(spark, data_dir):
     requests = read_api_requests(spark, table_path(data_dir, "api_requests"))
