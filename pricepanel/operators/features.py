@@ -60,8 +60,7 @@ def stage_prices(raw: DataFrame, grain: str = "session") -> DataFrame:
         F.col("volume").alias("trade_volume"),
     )
     w = Window.partitionBy("ticker_symbol").orderBy("trade_date", "bar_time")
-    next_day = F.lead("trade_date").over(w)
-    last_of_day = next_day.isNull() | (next_day != F.col("trade_date"))
+    last_of_day = F.coalesce(F.lead("trade_date").over(w) != F.col("trade_date"), F.lit(True))
     return staged.withColumn("_last", last_of_day).filter("_last").select(*BAR_COLUMNS)
 
 
