@@ -91,6 +91,7 @@ def staged_prices(spark, data_dir):
 
 
 def quarantined_rows(spark, data_dir):
+    """Landed rows that fail validation, with the reason; they take no part in the load."""
     return op.quarantine(feed(spark, data_dir))
 
 
