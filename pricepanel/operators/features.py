@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions import (
     by_symbol,
-    correlation_from_moments,
     direction_of,
     running,
     safe_ratio,
     session_date,
     trailing,
 )
+from pricepanel.operators.comoments import correlation_from_sums, pair_moments
 
 BAR_COLUMNS = [
     "ticker_symbol",
@@ -151,21 +151,22 @@ def market_daily(returns: DataFrame) -> DataFrame:
     )
 
 
-def pair_correlations(returns: DataFrame, min_overlap: int = 0) -> DataFrame:
-    """Pearson correlation of same-date returns for every unordered symbol pair.
+def pair_correlations(returns: DataFrame, min_overlap: int = 0, blocks: int | None = None) -> DataFrame:
+    """Pearson correlation of same-date returns for every unordered symbol pair (``ticker_a < ticker_b``).
 
-    A self equi-join on date with a ``<`` residual: each date's rows meet only
-    each other, and the partial aggregate folds pair rows per task before the
-    shuffle by pair. Both join inputs are the same three-column projection.
-    ``days_overlap`` counts shared dates even where a return is NULL.
+    ``days_overlap`` counts shared dates even where a return is NULL; the
+    correlation uses dates where both are non-NULL. Computed from blocked
+    co-moments (see :mod:`pricepanel.operators.comoments`), never by emitting
+    every pair for every date.
     """
-    slim = returns.select("ticker_symbol", "trade_date", "daily_return")
-    left = slim.select(F.col("ticker_symbol").alias("ticker_a"), "trade_date", F.col("daily_return").alias("ret_a"))
-    right = slim.select(F.col("ticker_symbol").alias("ticker_b"), "trade_date", F.col("daily_return").alias("ret_b"))
-    pairs = left.join(right, "trade_date").filter(F.col("ticker_a") < F.col("ticker_b"))
-    out = pairs.groupBy("ticker_a", "ticker_b").agg(
-        correlation_from_moments("ret_b", "ret_a").alias("correlation"),
-        F.count(F.lit(1)).alias("days_overlap"),
+    m = pair_moments(returns, "ticker_symbol", "trade_date", "daily_return", "daily_return", True, blocks)
+    out = m.select(
+        F.col("a").alias("ticker_a"),
+        F.col("b").alias("ticker_b"),
+        correlation_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias(
+            "correlation"
+        ),
+        F.col("overlap").alias("days_overlap"),
     )
     if min_overlap > 0:
         out = out.filter(F.col("days_overlap") >= min_overlap)

@@ -223,3 +223,17 @@ def test_ticker_beats_class_never_picks_a_lone_symbol(spark):
     rets = op.daily_returns(staged(spark, rows))
     got = [r.ticker_symbol for r in op.ticker_beats_asset_class(rets, as_of=D("2024-06-01")).collect()]
     assert got == ["A-USD"]
+
+
+def test_blocked_pair_moments_do_not_depend_on_the_block_count(spark, sf001):
+    from pricepanel.plans import jobs
+
+    rets = jobs.returns(spark, sf001).cache()
+
+    def rounded(df, cols):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.select(*cols).collect())
+
+    pc = ["ticker_a", "ticker_b", "correlation", "days_overlap"]
+    assert rounded(op.pair_correlations(rets, blocks=1), pc) == rounded(op.pair_correlations(rets, blocks=4), pc)
+    ll = ["leader", "follower", "lead_lag_correlation"]
+    assert rounded(op.lead_lag(rets, blocks=1), ll) == rounded(op.lead_lag(rets, blocks=3), ll)
