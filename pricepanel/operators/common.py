@@ -56,3 +56,30 @@ def rank_descending(df: DataFrame, value: str, out: str, partitions: int | None
     return ranked.withColumn(out, (F.col("_local_rank") + F.col("_offset")).cast("int")).drop(
         "_part", "_local_rank", "_offset"
     )
+
+
+def number_within_groups(
+    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None
+) -> DataFrame:
+    """``row_number()`` within each group in the given order, without putting a hot group in one task.
+
+    Rows are range-partitioned by (group, order), so a group larger than a
+    partition spreads over neighbouring partitions. Each row is numbered inside
+    its partition, then shifted by the rows of its group in earlier partitions.
+    Only a group that crosses a partition boundary has a non-zero shift, so the
+    shift table has fewer rows than there are partitions and is broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn("_part", F.spark_partition_id())
+    local = spread.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
+    )
+    sizes = spread.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_part", *groups, F.sum("_size").over(earlier).alias("_shift")).filter(
+        F.col("_shift") > 0
+    )
+    numbered = local.join(F.broadcast(shifts), ["_part", *groups], "left")
+    value = (F.col("_local") + F.coalesce(F.col("_shift"), F.lit(0))).cast("bigint")
+    return numbered.withColumn(out, value).drop("_part", "_local", "_shift")

@@ -237,3 +237,27 @@ def test_blocked_pair_moments_do_not_depend_on_the_block_count(spark, sf001):
     assert rounded(op.pair_correlations(rets, blocks=1), pc) == rounded(op.pair_correlations(rets, blocks=4), pc)
     ll = ["leader", "follower", "lead_lag_correlation"]
     assert rounded(op.lead_lag(rets, blocks=1), ll) == rounded(op.lead_lag(rets, blocks=3), ll)
+
+
+def test_rate_limit_numbering_spreads_a_hot_minute_and_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from pricepanel.operators.common import number_within_groups
+
+    # Made-up request log: one hot address sends 500 summaries in one minute.
+    base = dt.datetime(2026, 6, 1, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(i, base + dt.timedelta(milliseconds=100 * i), "203.0.113.9", "/api/v1/ticker/{ticker}/summary", "X", None) for i in range(500)]
+    rows += [(1000 + i, base + dt.timedelta(seconds=i), f"198.51.100.{i % 5}", "/api/v1/ticker/{ticker}/summary", "Y", None) for i in range(200)]
+    rows += [(5000, base, "203.0.113.9", "/api/v1/ticker/compare", None, "X,Y")]
+    from pricepanel.sources import API_REQUESTS_SCHEMA
+
+    req = spark.createDataFrame(rows, API_REQUESTS_SCHEMA)
+    over = op.summary_rate_limit_audit(req).collect()
+    # The other addresses send one request every five seconds: never above the limit.
+    assert len(over) == 500 - 30
+    hot = sorted(r.position for r in over if r.client_addr == "203.0.113.9")
+    assert hot == list(range(31, 501))
+    df = req.withColumn("m", F.date_trunc("minute", "received_at"))
+    ours = number_within_groups(df, ["client_addr", "m"], [F.col("received_at"), F.col("request_id")], "pos", partitions=9)
+    ref = df.withColumn("pos", F.row_number().over(Window.partitionBy("client_addr", "m").orderBy("received_at", "request_id")))
+    assert sorted((r.request_id, r.pos) for r in ours.collect()) == sorted((r.request_id, r.pos) for r in ref.collect())
