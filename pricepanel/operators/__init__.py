@@ -27,6 +27,7 @@ from pricepanel.operators.ingest import (
     dedup_latest,
     history_window,
     latest_bar_per_symbol,
+    latest_session_date,
     normalize_utc,
     quarantine,
     raw_bars,

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pricepanel.functions import period_return
 
 
-def latest_trade_date(bars: DataFrame) -> Column:
-    """The latest trade date over all bars, as a scalar subquery (no driver round trip)."""
+def latest_trade_date(bars: DataFrame, max_date: Column | None = None) -> Column:
+    """The latest trade date over all bars, as a scalar subquery (no driver round trip).
+
+    Callers that can compute it more cheaply (for example straight from the
+    landed rows, without the deduplication shuffle) pass it as ``max_date``.
+    """
+    if max_date is not None:
+        return max_date
     return bars.agg(F.max("trade_date")).scalar()
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.functions import asset_class_of, strip_unicode_space
+from pricepanel.functions import asset_class_of, session_date, strip_unicode_space
 from pricepanel.operators.dates import as_of_column, utc_midnight
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -66,6 +66,16 @@ def raw_bars(feed: DataFrame) -> DataFrame:
     return latest.withColumn("asset_class", asset_class_of("ticker")).select(*RAW_COLUMNS)
 
 
+def latest_session_date(feed: DataFrame):
+    """The latest session date among valid landed rows, as a scalar subquery.
+
+    Equal to the latest staged trade date (staging keeps every session date a
+    valid row has), but needs only a scan and a global maximum instead of the
+    deduplication and staging shuffles.
+    """
+    return valid_feed(feed).agg(F.max(session_date("bar_time", "ticker"))).scalar()
+
+
 def classify_symbols(feed: DataFrame) -> DataFrame:
     """Every distinct landed symbol with its asset class (the landed label is ignored)."""
     return feed.select("ticker").distinct().withColumn("asset_class", asset_class_of("ticker"))

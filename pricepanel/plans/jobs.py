@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pricepanel import operators as op
 from pricepanel import streaming
 from pricepanel.operators.audit import utc_date
-from pricepanel.operators.common import latest_trade_date
 from pricepanel.operators.ingest import RAW_COLUMNS
 from pricepanel.plans import storage
 from pricepanel.plans.marts import materialize_marts as _materialize
@@ -71,8 +70,8 @@ def configured_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_date(spark: SparkSession, data_dir: str):
-    """The run date of the data-driven jobs: the latest session date in the bars."""
-    return latest_trade_date(bars(spark, data_dir))
+    """The run date of the data-driven jobs: the latest session date among the landed bars."""
+    return op.latest_session_date(feed(spark, data_dir))
 
 
 # -- ingestion and audits ---------------------------------------------------
@@ -184,7 +183,7 @@ def latest_close(spark, data_dir):
 
 
 def missing_days(spark, data_dir):
-    return op.missing_days(bars(spark, data_dir))
+    return op.missing_days(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def ticker_date_summary(spark, data_dir):
@@ -231,28 +230,26 @@ def monthly_return_by_asset_class(spark, data_dir):
 
 
 def top_gainers_30d(spark, data_dir):
-    return op.top_gainers_30d(bars(spark, data_dir))
+    return op.top_gainers_30d(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def top_losers_7d(spark, data_dir):
-    return op.top_losers_7d(bars(spark, data_dir))
+    return op.top_losers_7d(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def ytd_return(spark, data_dir):
-    return op.ytd_return(bars(spark, data_dir))
+    return op.ytd_return(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 # -- technical ----------------------------------------------------------------
 
 
 def high_52wk(spark, data_dir):
-    b = bars(spark, data_dir)
-    return op.high_52wk(b, as_of=latest_trade_date(b))
+    return op.high_52wk(bars(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def low_52wk(spark, data_dir):
-    b = bars(spark, data_dir)
-    return op.low_52wk(b, as_of=latest_trade_date(b))
+    return op.low_52wk(bars(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def above_30d_avg(spark, data_dir):
@@ -334,7 +331,7 @@ def asset_class_index(spark, data_dir):
 
 
 def asset_class_perf_6m(spark, data_dir):
-    return op.asset_class_perf_6m(bars(spark, data_dir))
+    return op.asset_class_perf_6m(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def consistent_growth(spark, data_dir):
@@ -362,13 +359,11 @@ def market_breadth(spark, data_dir):
 
 
 def risk_adjusted_return_quarter(spark, data_dir):
-    r = returns(spark, data_dir)
-    return op.risk_adjusted_return_quarter(r, as_of=latest_trade_date(r))
+    return op.risk_adjusted_return_quarter(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def ticker_beats_asset_class(spark, data_dir):
-    r = returns(spark, data_dir)
-    return op.ticker_beats_asset_class(r, as_of=latest_trade_date(r))
+    return op.ticker_beats_asset_class(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 # -- advanced screens ---------------------------------------------------------
@@ -387,7 +382,7 @@ def price_volume_divergence(spark, data_dir):
 
 
 def risk_averse_avoid_asset_class(spark, data_dir):
-    return op.risk_averse_avoid_asset_class(returns(spark, data_dir))
+    return op.risk_averse_avoid_asset_class(returns(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def worst_day_recovery(spark, data_dir):
@@ -426,7 +421,7 @@ def symbol_scorecard(spark, data_dir):
 
 def asset_class_overview(spark, data_dir):
     b = bars(spark, data_dir)
-    return op.asset_class_overview(b, op.ticker_summary(b), op.daily_returns(b))
+    return op.asset_class_overview(b, op.ticker_summary(b), op.daily_returns(b), max_date=run_date(spark, data_dir))
 
 
 # -- sinks: landing, loading, refresh, marts ----------------------------------
