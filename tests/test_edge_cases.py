@@ -261,3 +261,29 @@ def test_rate_limit_numbering_spreads_a_hot_minute_and_matches_row_number(spark)
     ours = number_within_groups(df, ["client_addr", "m"], [F.col("received_at"), F.col("request_id")], "pos", partitions=9)
     ref = df.withColumn("pos", F.row_number().over(Window.partitionBy("client_addr", "m").orderBy("received_at", "request_id")))
     assert sorted((r.request_id, r.pos) for r in ours.collect()) == sorted((r.request_id, r.pos) for r in ref.collect())
+
+
+def test_normalize_utc_turns_local_wall_clock_into_instants(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 0, 0), "Asia/Kolkata"), (dt.datetime(2024, 7, 1, 0, 0), "America/New_York")],
+        "Date timestamp_ntz, zone string",
+    )
+    out = op.normalize_utc(df, F.col("zone")).select(F.unix_seconds("Date").alias("s")).collect()
+    expected = [
+        int(dt.datetime(2023, 12, 31, 18, 30, tzinfo=dt.timezone.utc).timestamp()),
+        int(dt.datetime(2024, 7, 1, 4, 0, tzinfo=dt.timezone.utc).timestamp()),
+    ]
+    assert [r.s for r in out] == expected
+
+
+def test_combine_feeds_tags_symbol_and_class_and_keeps_repeats(spark):
+    a = spark.createDataFrame([(1.0,), (1.0,)], "Close double")
+    b = spark.createDataFrame([(2.0,)], "Close double")
+    empty = spark.createDataFrame([], "Close double")
+    out = op.combine_feeds({"GC=F": a, "Q-USD": b, "NONE.NS": empty})
+    got = sorted((r.ticker, r.asset_class, r.Close) for r in out.collect())
+    assert got == [
+        ("GC=F", "Commodity (Precious Metal)", 1.0),
+        ("GC=F", "Commodity (Precious Metal)", 1.0),
+        ("Q-USD", "Cryptocurrency", 2.0),
+    ]
