@@ -3,7 +3,6 @@
 from pricepanel.functions.columns import (
     ASSET_CLASS_RULES,
     asset_class_of,
-    correlation_from_moments,
     direction_of,
     period_return,
     safe_ratio,
@@ -18,7 +17,6 @@ __all__ = [
     "ASSET_CLASS_RULES",
     "asset_class_of",
     "by_symbol",
-    "correlation_from_moments",
     "direction_of",
     "period_return",
     "running",

@@ -82,16 +82,6 @@ def week_start_sunday(day) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
-def correlation_from_moments(y, x) -> Column:
-    """Pearson correlation as an aggregate, NULL (not an error) for constant or short series.
-
-    Uses the regression co-moments, which skip pairs with a NULL side and merge
-    exactly across partial aggregates.
-    """
-    yc, xc = _col(y), _col(x)
-    return F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
-
-
 def period_return(start_price, end_price) -> Column:
     """(end - start) / start, NULL when start is NULL or zero."""
     return safe_ratio(_col(end_price) - _col(start_price), _col(start_price))

@@ -76,6 +76,7 @@ from pricepanel.operators.returns import (
 )
 from pricepanel.operators.risk import (
     choppiness,
+    drawdown_episodes,
     drawdown_recovery,
     largest_intraday_swing,
     max_drawdown,

@@ -295,6 +295,10 @@ def drawdown_recovery(spark, data_dir):
     return op.drawdown_recovery(drawdown(spark, data_dir))
 
 
+def drawdown_episodes(spark, data_dir):
+    return op.drawdown_episodes(drawdown(spark, data_dir))
+
+
 def largest_intraday_swing(spark, data_dir):
     return op.largest_intraday_swing(returns(spark, data_dir))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepanel import operators as op
 from pricepanel.operators.common import latest_trade_date
@@ -121,6 +120,7 @@ MARTS: dict[str, Callable[[MartInputs], DataFrame]] = {
     "volume_unusual": lambda m: op.volume_unusual(m.features),
     "choppiness": lambda m: op.choppiness(m.returns),
     "drawdown_recovery": lambda m: op.drawdown_recovery(m.drawdown),
+    "drawdown_episodes": lambda m: op.drawdown_episodes(m.drawdown),
     "largest_intraday_swing": lambda m: op.largest_intraday_swing(m.returns),
     "max_drawdown": lambda m: op.max_drawdown(m.drawdown),
     "most_volatile": lambda m: op.most_volatile(m.returns),
