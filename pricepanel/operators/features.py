@@ -8,7 +8,7 @@ holds only its daily history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions import (
@@ -151,7 +151,7 @@ def market_daily(returns: DataFrame) -> DataFrame:
     )
 
 
-def pair_correlations(returns: DataFrame, min_overlap: int = 0, blocks: int | None = None) -> DataFrame:
+def pair_correlations(returns: DataFrame, min_overlap: int = 0, blocks: int | Column | None = None) -> DataFrame:
     """Pearson correlation of same-date returns for every unordered symbol pair (``ticker_a < ticker_b``).
 
     ``days_overlap`` counts shared dates even where a return is NULL; the

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricepanel import operators as op
 from pricepanel import streaming
 from pricepanel.operators.audit import utc_date
+from pricepanel.operators.comoments import block_count
 from pricepanel.operators.ingest import RAW_COLUMNS
 from pricepanel.plans import storage
 from pricepanel.plans.marts import materialize_marts as _materialize
@@ -69,6 +70,11 @@ def configured_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.universe(read_symbol_config(spark, table_path(data_dir, "symbol_config")))
 
 
+def symbol_blocks(spark: SparkSession, data_dir: str):
+    """Block count for the pair computations, from a one-column scan of the landed symbols."""
+    return block_count(feed(spark, data_dir), "ticker")
+
+
 def run_date(spark: SparkSession, data_dir: str):
     """The run date of the data-driven jobs: the latest session date among the landed bars."""
     return op.latest_session_date(feed(spark, data_dir))
@@ -145,7 +151,7 @@ def market_daily(spark, data_dir):
 
 
 def pair_correlations(spark, data_dir):
-    return op.pair_correlations(returns(spark, data_dir))
+    return op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir))
 
 
 def streaks(spark, data_dir):
@@ -343,11 +349,11 @@ def consistent_growth(spark, data_dir):
 
 
 def correlated_pairs(spark, data_dir):
-    return op.correlated_pairs(op.pair_correlations(returns(spark, data_dir)))
+    return op.correlated_pairs(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
 
 
 def inverse_pairs(spark, data_dir):
-    return op.inverse_pairs(op.pair_correlations(returns(spark, data_dir)))
+    return op.inverse_pairs(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
 
 
 def crypto_selloff_reaction(spark, data_dir):
@@ -374,7 +380,7 @@ def ticker_beats_asset_class(spark, data_dir):
 
 
 def lead_lag(spark, data_dir):
-    return op.lead_lag(returns(spark, data_dir))
+    return op.lead_lag(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir))
 
 
 def low_vol_steady_growth_picks(spark, data_dir):
