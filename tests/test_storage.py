@@ -41,8 +41,10 @@ def test_upsert_keeps_the_highest_batch_whatever_the_order(spark, scratch):
     got = table_rows(storage.read_raw_table(spark, table))
     assert got == table_rows(op.raw_bars(feed))
     assert sorted(r.ticker for r in changed.collect()) == ["A.NS", "B-USD"]
-    storage.upsert_raw(later, table, os.path.join(scratch, "staging"))
+    replay = storage.upsert_raw(later, table, os.path.join(scratch, "staging"))
     assert table_rows(storage.read_raw_table(spark, table)) == got
+    # A replayed batch reports its keys again, so derived tables are refreshed.
+    assert replay.count() == later.count()
 
 
 def test_empty_increment_is_a_no_op(spark, scratch):
@@ -114,3 +116,28 @@ def test_mart_manifest_counts_equal_the_queries(spark, scratch, sf0001):
     for name in names:
         assert manifest[name] == getattr(jobs, name)(spark, sf0001).count(), name
     assert spark.table("streaks").count() == manifest["streaks"]
+
+
+def test_streamed_summary_survives_a_failure_after_the_raw_upsert(spark, scratch, tiny_feed, monkeypatch):
+    from pricepanel.streaming import derived
+
+    landing = os.path.join(scratch, "landing")
+    storage.land_batches(tiny_feed, landing)
+    paths = [os.path.join(scratch, p) for p in ("raw", "md", "cp", "work")]
+    real_write = derived._write_change
+    calls = {"n": 0}
+
+    def failing_once(rows, result_path, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated loss after the raw table was rewritten")
+        real_write(rows, result_path, batch_id)
+
+    monkeypatch.setattr(derived, "_write_change", failing_once)
+    with pytest.raises(Exception):
+        streaming.streaming_market_daily(spark, landing, *paths, max_files_per_trigger=40)
+    monkeypatch.setattr(derived, "_write_change", real_write)
+    streaming.streaming_market_daily(spark, landing, *paths, max_files_per_trigger=40)
+    bars = op.stage_prices(op.raw_bars(tiny_feed))
+    got = table_rows(streaming.current_market_daily(spark, paths[1]))
+    assert got == table_rows(op.market_daily(op.daily_returns(bars)))
