@@ -141,3 +141,24 @@ def test_streamed_summary_survives_a_failure_after_the_raw_upsert(spark, scratch
     bars = op.stage_prices(op.raw_bars(tiny_feed))
     got = table_rows(streaming.current_market_daily(spark, paths[1]))
     assert got == table_rows(op.market_daily(op.daily_returns(bars)))
+
+
+def test_bounded_market_changes_take_previous_closes_from_older_days(spark, scratch):
+    from pricepanel.streaming.derived import market_daily_changes
+
+    rows = [
+        ("A.NS", "2024-01-01", 10.0, 10.0, 10.0, 10.0, 5, 1),
+        ("A.NS", "2024-03-01", 12.0, 12.0, 12.0, 12.0, 5, 1),
+        ("A.NS", "2024-03-04", 11.0, 11.0, 11.0, 11.0, 5, 1),
+        ("B-USD", "2024-02-29", 3.0, 3.0, 3.0, 3.0, 7, 1),
+        ("B-USD", "2024-03-01", 6.0, 6.0, 6.0, 6.0, 7, 1),
+    ]
+    table = os.path.join(scratch, "raw")
+    storage.load_raw(feed_rows(spark, rows), table)
+    restated = feed_rows(spark, [("A.NS", "2024-03-01", 15.0, 15.0, 15.0, 15.0, 9, 2)])
+    changed = storage.upsert_feed(restated, table, os.path.join(scratch, "staging"))
+    got = table_rows(market_daily_changes(spark, table, changed))
+    full = op.market_daily(op.daily_returns(op.stage_prices(storage.read_raw_table(spark, table))))
+    want = table_rows(full.filter(F.col("trade_date").isin("2024-03-01", "2024-03-04")))
+    assert got == want
+    assert [r.avg_return for r in full.filter("trade_date = DATE'2024-03-01'").collect()] == [pytest.approx((0.5 + 1.0) / 2)]
