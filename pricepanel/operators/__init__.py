@@ -53,6 +53,7 @@ from pricepanel.operators.portfolio import (
     inverse_pairs,
     market_breadth,
     risk_adjusted_return_quarter,
+    symbol_beta,
     ticker_beats_asset_class,
 )
 from pricepanel.operators.quality import (

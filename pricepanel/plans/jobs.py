@@ -372,6 +372,10 @@ def risk_adjusted_return_quarter(spark, data_dir):
     return op.risk_adjusted_return_quarter(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
+def symbol_beta(spark, data_dir):
+    return op.symbol_beta(returns(spark, data_dir))
+
+
 def ticker_beats_asset_class(spark, data_dir):
     return op.ticker_beats_asset_class(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 

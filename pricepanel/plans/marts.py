@@ -137,6 +137,7 @@ MARTS: dict[str, Callable[[MartInputs], DataFrame]] = {
     "equal_weight_portfolio": lambda m: op.equal_weight_portfolio(m.bars),
     "market_breadth": lambda m: op.market_breadth(m.market),
     "risk_adjusted_return_quarter": lambda m: op.risk_adjusted_return_quarter(m.returns, as_of=m.as_of),
+    "symbol_beta": lambda m: op.symbol_beta(m.returns),
     "ticker_beats_asset_class": lambda m: op.ticker_beats_asset_class(m.returns, as_of=m.as_of),
     "lead_lag": lambda m: op.lead_lag(m.returns),
     "low_vol_steady_growth_picks": lambda m: op.low_vol_steady_growth_picks(m.returns),

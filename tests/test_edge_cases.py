@@ -287,3 +287,19 @@ def test_combine_feeds_tags_symbol_and_class_and_keeps_repeats(spark):
         ("GC=F", "Commodity (Precious Metal)", 1.0),
         ("Q-USD", "Cryptocurrency", 2.0),
     ]
+
+
+def test_symbol_beta_recovers_a_known_slope(spark):
+    # Two made-up symbols in one class: B moves exactly twice as much as A each day.
+    a = [100.0]
+    b = [100.0]
+    for step in [0.01, -0.02, 0.03, 0.005, -0.01, 0.02]:
+        a.append(a[-1] * (1 + step))
+        b.append(b[-1] * (1 + 2 * step))
+    rows = series("A-USD", a) + series("B-USD", b)
+    beta = {r.ticker_symbol: r for r in op.symbol_beta(op.daily_returns(staged(spark, rows))).collect()}
+    # The class return is (r + 2r) / 2 = 1.5 r, so A's beta is 2/3 and B's is 4/3.
+    assert beta["A-USD"].beta_to_class == pytest.approx(2 / 3)
+    assert beta["B-USD"].beta_to_class == pytest.approx(4 / 3)
+    assert beta["A-USD"].correlation_to_class == pytest.approx(1.0)
+    assert beta["A-USD"].days_used == 6
