@@ -435,7 +435,7 @@ def symbol_scorecard(spark, data_dir):
 
 def asset_class_overview(spark, data_dir):
     b = bars(spark, data_dir)
-    return op.asset_class_overview(b, op.ticker_summary(b), op.daily_returns(b), max_date=run_date(spark, data_dir))
+    return op.asset_class_overview(b, op.daily_returns(b), max_date=run_date(spark, data_dir))
 
 
 # -- sinks: landing, loading, refresh, marts ----------------------------------
