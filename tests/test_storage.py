@@ -162,3 +162,11 @@ def test_bounded_market_changes_take_previous_closes_from_older_days(spark, scra
     want = table_rows(full.filter(F.col("trade_date").isin("2024-03-01", "2024-03-04")))
     assert got == want
     assert [r.avg_return for r in full.filter("trade_date = DATE'2024-03-01'").collect()] == [pytest.approx((0.5 + 1.0) / 2)]
+
+
+def test_rebuild_by_replay_equals_a_full_load(spark, scratch, tiny_feed):
+    landing = os.path.join(scratch, "landing")
+    storage.land_batches(tiny_feed, landing)
+    storage.rebuild_from_landing(spark, landing, os.path.join(scratch, "raw"), os.path.join(scratch, "quarantine"))
+    assert table_rows(storage.read_raw_table(spark, os.path.join(scratch, "raw"))) == table_rows(op.raw_bars(tiny_feed))
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == op.quarantine(tiny_feed).count()
