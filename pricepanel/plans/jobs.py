@@ -458,9 +458,9 @@ def history_backfill(spark, data_dir):
     out = run_folder(spark, "history-backfill")
     r = raw(spark, data_dir)
     rows = op.history_window(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
-    landing = f"{out}/landing/backfill"
-    rows.write.mode("overwrite").parquet(landing)
-    storage.upsert_raw(spark.read.parquet(landing), f"{out}/raw", f"{out}/staging")
+    storage.land_and_upsert(rows, f"{out}/landing/backfill", f"{out}/raw", f"{out}/staging")
+    if not storage.path_exists(spark, f"{out}/raw"):
+        return rows.limit(0)
     return storage.read_raw_table(spark, f"{out}/raw")
 
 
@@ -469,10 +469,7 @@ def daily_increment(spark, data_dir):
     out = run_folder(spark, "daily-increment")
     r = raw(spark, data_dir)
     rows = op.latest_bar_per_symbol(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
-    landing = f"{out}/landing/increment"
-    rows.write.mode("overwrite").parquet(landing)
-    landed = spark.read.parquet(landing)
-    storage.upsert_raw(landed, f"{out}/raw", f"{out}/staging")
+    landed = storage.land_and_upsert(rows, f"{out}/landing/increment", f"{out}/raw", f"{out}/staging")
     return landed.select(*RAW_COLUMNS)
 
 

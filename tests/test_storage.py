@@ -170,3 +170,13 @@ def test_rebuild_by_replay_equals_a_full_load(spark, scratch, tiny_feed):
     storage.rebuild_from_landing(spark, landing, os.path.join(scratch, "raw"), os.path.join(scratch, "quarantine"))
     assert table_rows(storage.read_raw_table(spark, os.path.join(scratch, "raw"))) == table_rows(op.raw_bars(tiny_feed))
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == op.quarantine(tiny_feed).count()
+
+
+def test_empty_increment_lands_nothing_and_creates_no_table(spark, scratch):
+    empty = op.raw_bars(small_feed(spark)).limit(0)
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
+    landed = storage.land_and_upsert(empty, landing, table, os.path.join(scratch, "staging"))
+    assert landed.count() == 0
+    assert not os.path.exists(landing) and not os.path.exists(table)
+    assert storage.upsert_raw(empty, table, os.path.join(scratch, "staging")).count() == 0
+    assert not os.path.exists(table)
