@@ -52,7 +52,7 @@ def test_empty_increment_is_a_no_op(spark, scratch):
     table = os.path.join(scratch, "raw")
     storage.load_raw(feed, table)
     before = table_rows(storage.read_raw_table(spark, table))
-    changed = storage.upsert_feed(feed.limit(0), table, os.path.join(scratch, "staging"))
+    changed = storage.upsert_feed(feed.filter("false"), table, os.path.join(scratch, "staging"))
     assert changed.count() == 0
     assert table_rows(storage.read_raw_table(spark, table)) == before
 
@@ -67,7 +67,7 @@ def test_landing_rewrites_only_its_own_batch_folders(spark, scratch):
     folders = sorted(n for n in os.listdir(landing) if not n.startswith(("_", ".")))
     assert folders == ["batch_seq=1", "batch_seq=2", "batch_seq=3"]
     assert storage.read_landing(spark, landing).count() == 6
-    assert storage.land_batches(feed.limit(0), landing).count() == 0
+    assert storage.land_batches(feed.filter("false"), landing).count() == 0
 
 
 @pytest.fixture(scope="module")
@@ -173,7 +173,7 @@ def test_rebuild_by_replay_equals_a_full_load(spark, scratch, tiny_feed):
 
 
 def test_empty_increment_lands_nothing_and_creates_no_table(spark, scratch):
-    empty = op.raw_bars(small_feed(spark)).limit(0)
+    empty = op.raw_bars(small_feed(spark)).filter("false")
     landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
     landed = storage.land_and_upsert(empty, landing, table, os.path.join(scratch, "staging"))
     assert landed.count() == 0
