@@ -180,3 +180,34 @@ def test_empty_increment_lands_nothing_and_creates_no_table(spark, scratch):
     assert not os.path.exists(landing) and not os.path.exists(table)
     assert storage.upsert_raw(empty, table, os.path.join(scratch, "staging")).count() == 0
     assert not os.path.exists(table)
+
+
+def test_latest_close_state_follows_restatements_and_ignores_older_bars(spark, scratch):
+    from pricepanel.streaming.derived import STATE_SCHEMA, latest_close_state
+
+    table, staging = os.path.join(scratch, "raw"), os.path.join(scratch, "staging")
+    first = feed_rows(spark, [
+        ("A.NS", "2024-01-01", 1.0, 1.0, 1.0, 1.0, 5, 1),
+        ("A.NS", "2024-01-03", 3.0, 3.0, 3.0, 3.0, 5, 1),
+        ("B-USD", "2024-01-02", 7.0, 7.0, 7.0, 7.0, 5, 1),
+    ])
+    changed = storage.upsert_feed(first, table, staging)
+    state = latest_close_state(spark, table, spark.createDataFrame([], STATE_SCHEMA), changed)
+    state_path = os.path.join(scratch, "state1")
+    state.write.parquet(state_path)
+    state = spark.read.parquet(state_path)
+    got = {r.ticker_symbol: (r.last_close, str(r.last_date)) for r in state.collect()}
+    assert got == {"A.NS": (3.0, "2024-01-03"), "B-USD": (7.0, "2024-01-02")}
+    # A late bar for an older date, a restatement of the latest bar, and a new later bar.
+    second = feed_rows(spark, [
+        ("A.NS", "2024-01-02", 2.0, 2.0, 2.0, 2.0, 5, 2),
+        ("A.NS", "2024-01-03", 3.5, 3.5, 3.5, 3.5, 6, 2),
+        ("B-USD", "2024-01-05", 8.0, 8.0, 8.0, 8.0, 5, 2),
+    ])
+    changed = storage.upsert_feed(second, table, staging)
+    state = latest_close_state(spark, table, state, changed)
+    got = {r.ticker_symbol: (r.last_close, str(r.last_date)) for r in state.collect()}
+    assert got == {"A.NS": (3.5, "2024-01-03"), "B-USD": (8.0, "2024-01-05")}
+    bars = op.stage_prices(storage.read_raw_table(spark, table))
+    expected = {r.ticker_symbol: (r.last_close, str(r.last_date)) for r in op.latest_close(op.ticker_summary(bars)).collect()}
+    assert got == expected
