@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions import period_return
+from pricepanel.session import run_folder
 
 
 def latest_trade_date(bars: DataFrame, max_date: Column | None = None) -> Column:
@@ -41,6 +42,20 @@ def period_endpoints(bars: DataFrame, since: Column, keys=("ticker_symbol",)) ->
     )
 
 
+def _pin_partitions(ranged: DataFrame) -> DataFrame:
+    """Tag each row with its range partition and store the result, so every later use sees the same ids.
+
+    Range bounds come from sampling, and two evaluations of the same plan may
+    sample differently; writing the tagged rows once to a new folder under the
+    shared checkpoint folder fixes one assignment for the ranks and the offsets
+    alike, and cuts the lineage there.
+    """
+    spark = ranged.sparkSession
+    path = run_folder(spark, "ranked")
+    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rank_descending(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """``rank()`` over the whole table by ``value`` descending (NULLs last), without one-task windows.
 
@@ -53,7 +68,7 @@ def rank_descending(df: DataFrame, value: str, out: str, partitions: int | None
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = F.col(value).desc_nulls_last()
-    spread = df.repartitionByRange(n, ordered).withColumn("_part", F.spark_partition_id())
+    spread = _pin_partitions(df.repartitionByRange(n, ordered))
     local = spread.withColumn("_local_rank", F.rank().over(Window.partitionBy("_part").orderBy(ordered)))
     sizes = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +92,7 @@ def number_within_groups(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn("_part", F.spark_partition_id())
+    spread = _pin_partitions(df.repartitionByRange(n, *[F.col(g) for g in groups], *order))
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     )
