@@ -31,42 +31,52 @@ from pricepanel.sources import read_api_requests, read_feed, read_landing_batche
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed provider rows, read with the declared feed schema."""
     return read_feed(spark, table_path(data_dir, "feed_bars"))
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bar table: valid rows, latest batch per (ticker, bar_time), class from the symbol."""
     return op.raw_bars(feed(spark, data_dir))
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per symbol and session date, from the raw bar table."""
     return op.stage_prices(raw(spark, data_dir))
 
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous close, daily return, intraday range and opening gap on every bar."""
     return op.daily_returns(bars(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing means of close (7, 30 bars), volume (10, 60), range (30) and 30-bar volatility."""
     return op.rolling_features(returns(spark, data_dir))
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: date span, bar count, extreme high and low, and the last close."""
     return op.ticker_summary(bars(spark, data_dir))
 
 
 def peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest close of the last ``window_bars`` bars and the symbol's first close."""
     return op.rolling_peak_and_base(bars(spark, data_dir))
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running peak close and the fractional drawdown from it (NULL at a zero peak)."""
     return op.running_drawdown(bars(spark, data_dir))
 
 
 def lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent drawdown of each close from its 365-bar high; the table the lookups read."""
     return op.rolling_drawdown(peaks(spark, data_dir))
 
 
 def configured_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct configured symbols: each entry trimmed of Unicode white space, blanks dropped."""
     return op.universe(read_symbol_config(spark, table_path(data_dir, "symbol_config")))
 
 
@@ -84,14 +94,17 @@ def run_date(spark: SparkSession, data_dir: str):
 
 
 def classify_symbols(spark, data_dir):
+    """Every distinct landed symbol with its asset class (the landed label is ignored)."""
     return op.classify_symbols(feed(spark, data_dir))
 
 
 def universe_coverage(spark, data_dir):
+    """Each configured symbol, its number of raw bars and whether it has any."""
     return op.universe_coverage(configured_universe(spark, data_dir), raw(spark, data_dir))
 
 
 def staged_prices(spark, data_dir):
+    """One bar per symbol and session date, from the raw bar table."""
     return bars(spark, data_dir)
 
 
@@ -101,24 +114,29 @@ def quarantined_rows(spark, data_dir):
 
 
 def restatement_audit(spark, data_dir):
+    """Bars landed in more than one distinct (open, high, low, close, volume), with first and final values."""
     return op.restatement_audit(feed(spark, data_dir))
 
 
 def batch_reconciliation(spark, data_dir):
+    """Per requested landing: rows landed, rows rejected and raw keys whose kept version it supplies."""
     landing = read_landing_batches(spark, table_path(data_dir, "landing_batches"))
     return op.batch_reconciliation(landing, feed(spark, data_dir), raw(spark, data_dir))
 
 
 def daily_run_gaps(spark, data_dir):
+    """Run dates between the first and last scheduled daily run with no landed daily batch."""
     return op.daily_run_gaps(read_landing_batches(spark, table_path(data_dir, "landing_batches")))
 
 
 def feed_quality_report(spark, data_dir):
+    """Per symbol: rows landed, exact repeats, invalid rows, suspicious valid rows and restated keys."""
     f = feed(spark, data_dir)
     return op.feed_quality_report(f, op.restatement_audit(f))
 
 
 def late_arrival_profile(spark, data_dir):
+    """Per landing kind: rows, rows landed more than ``late_days`` days after their session, and the maximum delay."""
     landing = read_landing_batches(spark, table_path(data_dir, "landing_batches"))
     return op.late_arrival_profile(feed(spark, data_dir), landing)
 
@@ -127,38 +145,47 @@ def late_arrival_profile(spark, data_dir):
 
 
 def daily_returns(spark, data_dir):
+    """Previous close, daily return, intraday range and opening gap on every bar."""
     return returns(spark, data_dir)
 
 
 def rolling_features(spark, data_dir):
+    """Trailing means of close (7, 30 bars), volume (10, 60), range (30) and 30-bar volatility."""
     return features(spark, data_dir)
 
 
 def rolling_peak_and_base(spark, data_dir):
+    """Highest close of the last ``window_bars`` bars and the symbol's first close."""
     return peaks(spark, data_dir)
 
 
 def running_drawdown(spark, data_dir):
+    """Running peak close and the fractional drawdown from it (NULL at a zero peak)."""
     return drawdown(spark, data_dir)
 
 
 def gold_silver_daily(spark, data_dir):
+    """Gold and silver closes and their ratio on dates where both have a bar."""
     return op.gold_silver_daily(bars(spark, data_dir))
 
 
 def market_daily(spark, data_dir):
+    """Per date: bars, advancers, decliners, total volume and mean return of the whole market."""
     return op.market_daily(returns(spark, data_dir))
 
 
 def pair_correlations(spark, data_dir):
+    """Pearson correlation of same-date returns for every unordered symbol pair (``ticker_a < ticker_b``)."""
     return op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir))
 
 
 def streaks(spark, data_dir):
+    """Maximal runs of consecutive rising (1) or falling (-1) bars per symbol."""
     return op.streaks(returns(spark, data_dir))
 
 
 def ticker_summary(spark, data_dir):
+    """Per symbol: date span, bar count, extreme high and low, and the last close."""
     return summary(spark, data_dir)
 
 
@@ -166,18 +193,22 @@ def ticker_summary(spark, data_dir):
 
 
 def asset_comparison(spark, data_dir):
+    """Every close rebased to 100 at the symbol's first bar."""
     return op.asset_comparison(peaks(spark, data_dir))
 
 
 def rolling_drawdown(spark, data_dir):
+    """Percent drawdown of each close from its 365-bar high; the table the lookups read."""
     return lookup_table(spark, data_dir)
 
 
 def gold_silver_ratio(spark, data_dir):
+    """Gold/silver ratio with its trailing mean and sample deviation over 365 rows."""
     return op.gold_silver_ratio(op.gold_silver_daily(bars(spark, data_dir)))
 
 
 def sector_rotation(spark, data_dir):
+    """Weekly (Sunday-start) mean close per class and its percent change from the previous observed week."""
     return op.sector_rotation(bars(spark, data_dir))
 
 
@@ -185,22 +216,27 @@ def sector_rotation(spark, data_dir):
 
 
 def latest_close(spark, data_dir):
+    """Each symbol's most recent close and its date."""
     return op.latest_close(summary(spark, data_dir))
 
 
 def missing_days(spark, data_dir):
+    """(symbol, date) pairs in the last ``days`` days where some market traded but the symbol has no bar."""
     return op.missing_days(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def ticker_date_summary(spark, data_dir):
+    """History coverage per symbol."""
     return op.ticker_date_summary(summary(spark, data_dir))
 
 
 def tickers_per_asset_class(spark, data_dir):
+    """Exact number of distinct symbols per asset class."""
     return op.tickers_per_asset_class(summary(spark, data_dir))
 
 
 def zero_volume_days(spark, data_dir):
+    """Zero-volume bars on dates when at least one bar of any symbol had positive volume."""
     return op.zero_volume_days(bars(spark, data_dir))
 
 
@@ -208,42 +244,52 @@ def zero_volume_days(spark, data_dir):
 
 
 def avg_return_by_asset_class(spark, data_dir):
+    """Pooled mean and sample deviation of daily returns per asset class."""
     return op.avg_return_by_asset_class(returns(spark, data_dir))
 
 
 def best_day(spark, data_dir):
+    """The single bar with the highest daily return; ties to the lower symbol, then the earlier date."""
     return op.best_day(returns(spark, data_dir))
 
 
 def worst_day(spark, data_dir):
+    """The single bar with the lowest daily return; ties to the lower symbol, then the earlier date."""
     return op.worst_day(returns(spark, data_dir))
 
 
 def cumulative_return(spark, data_dir):
+    """Return over each symbol's whole history, first close to last close."""
     return op.cumulative_return(bars(spark, data_dir))
 
 
 def up_streaks(spark, data_dir):
+    """Rising runs of at least ``min_length`` consecutive bars."""
     return op.up_streaks(op.streaks(returns(spark, data_dir)))
 
 
 def down_streaks(spark, data_dir):
+    """Falling runs of at least ``min_length`` consecutive bars."""
     return op.down_streaks(op.streaks(returns(spark, data_dir)))
 
 
 def monthly_return_by_asset_class(spark, data_dir):
+    """Mean daily return per class and calendar month (not compounded)."""
     return op.monthly_return_by_asset_class(returns(spark, data_dir))
 
 
 def top_gainers_30d(spark, data_dir):
+    """The k symbols with the highest return over the last ``days`` days of data."""
     return op.top_gainers_30d(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def top_losers_7d(spark, data_dir):
+    """The k symbols with the lowest return over the last ``days`` days of data."""
     return op.top_losers_7d(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def ytd_return(spark, data_dir):
+    """Year-to-date return of every symbol (from 1 January of the data's latest year) and its rank."""
     return op.ytd_return(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
@@ -251,42 +297,52 @@ def ytd_return(spark, data_dir):
 
 
 def high_52wk(spark, data_dir):
+    """Recent bars that closed at their 252-bar high."""
     return op.high_52wk(bars(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def low_52wk(spark, data_dir):
+    """Recent bars that closed at their 252-bar low."""
     return op.low_52wk(bars(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def above_30d_avg(spark, data_dir):
+    """Per symbol, the latest bar that closed above its 30-bar mean (not necessarily its last bar)."""
     return op.above_30d_avg(features(spark, data_dir))
 
 
 def golden_cross(spark, data_dir):
+    """Bars where the 7-bar mean close crosses above the 30-bar mean."""
     return op.golden_cross(features(spark, data_dir))
 
 
 def death_cross(spark, data_dir):
+    """Bars where the 7-bar mean close crosses below the 30-bar mean."""
     return op.death_cross(features(spark, data_dir))
 
 
 def gap_up(spark, data_dir):
+    """Bars that opened more than ``threshold`` above the previous close."""
     return op.gap_up(returns(spark, data_dir))
 
 
 def gap_down(spark, data_dir):
+    """Bars that opened more than ``threshold`` below the previous close."""
     return op.gap_down(returns(spark, data_dir))
 
 
 def market_wide_volume_spike(spark, data_dir):
+    """The k dates with the largest total market volume; ties to the earlier date."""
     return op.market_wide_volume_spike(op.market_daily(returns(spark, data_dir)))
 
 
 def moving_averages(spark, data_dir):
+    """Every bar with its 7-bar and 30-bar mean close."""
     return op.moving_averages(features(spark, data_dir))
 
 
 def volume_unusual(spark, data_dir):
+    """On each symbol's last bar, 10-bar mean volume over 60-bar mean volume."""
     return op.volume_unusual(features(spark, data_dir))
 
 
@@ -294,42 +350,52 @@ def volume_unusual(spark, data_dir):
 
 
 def choppiness(spark, data_dir):
+    """How often each symbol's direction (1, 0, -1) changes between consecutive bars."""
     return op.choppiness(returns(spark, data_dir))
 
 
 def drawdown_recovery(spark, data_dir):
+    """Each symbol's deepest drawdown, when the close regained the peak at that trough, and the days taken."""
     return op.drawdown_recovery(drawdown(spark, data_dir))
 
 
 def drawdown_episodes(spark, data_dir):
+    """Every drawdown episode of every symbol: peak, trough, depth, recovery and time under water."""
     return op.drawdown_episodes(drawdown(spark, data_dir))
 
 
 def largest_intraday_swing(spark, data_dir):
+    """The single bar with the largest range relative to its open."""
     return op.largest_intraday_swing(returns(spark, data_dir))
 
 
 def max_drawdown(spark, data_dir):
+    """Deepest fractional drawdown from the running peak per symbol."""
     return op.max_drawdown(drawdown(spark, data_dir))
 
 
 def most_volatile(spark, data_dir):
+    """The k symbols with the largest return volatility, NULL last, ties to the lower symbol."""
     return op.most_volatile(returns(spark, data_dir))
 
 
 def near_all_time_high_low(spark, data_dir):
+    """How far each last close sits from the symbol's extreme high and low, as fractions."""
     return op.near_all_time_high_low(summary(spark, data_dir))
 
 
 def return_to_risk_ratio(spark, data_dir):
+    """Mean daily return per unit of return volatility (not annualised, no risk-free rate)."""
     return op.return_to_risk_ratio(returns(spark, data_dir))
 
 
 def risk_by_asset_class(spark, data_dir):
+    """Unweighted mean of per-symbol volatilities within each class (not a pooled figure)."""
     return op.risk_by_asset_class(returns(spark, data_dir))
 
 
 def rolling_volatility_30d(spark, data_dir):
+    """Every bar with its trailing 30-bar return volatility."""
     return op.rolling_volatility_30d(features(spark, data_dir))
 
 
@@ -337,46 +403,57 @@ def rolling_volatility_30d(spark, data_dir):
 
 
 def asset_class_index(spark, data_dir):
+    """Equal-weight index per class, rebalanced daily and compounded from 1."""
     return op.asset_class_index(returns(spark, data_dir))
 
 
 def asset_class_perf_6m(spark, data_dir):
+    """Mean per-symbol return over the last ``months`` calendar months of data, per class."""
     return op.asset_class_perf_6m(bars(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def consistent_growth(spark, data_dir):
+    """Positive months, all months and the population deviation of monthly mean returns per symbol."""
     return op.consistent_growth(returns(spark, data_dir))
 
 
 def correlated_pairs(spark, data_dir):
+    """The k symbol pairs with the highest return correlation."""
     return op.correlated_pairs(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
 
 
 def inverse_pairs(spark, data_dir):
+    """The k symbol pairs with the lowest return correlation."""
     return op.inverse_pairs(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
 
 
 def crypto_selloff_reaction(spark, data_dir):
+    """On dates when the trigger class's mean return is below ``threshold``, every other class's mean."""
     return op.crypto_selloff_reaction(returns(spark, data_dir))
 
 
 def equal_weight_portfolio(spark, data_dir):
+    """Value per unit invested of equal money in every symbol, each bought at its first close."""
     return op.equal_weight_portfolio(bars(spark, data_dir))
 
 
 def market_breadth(spark, data_dir):
+    """Share of bars advancing and declining on each date."""
     return op.market_breadth(op.market_daily(returns(spark, data_dir)))
 
 
 def risk_adjusted_return_quarter(spark, data_dir):
+    """Pooled mean over sample deviation per class for bars since ``as_of`` minus ``months`` months."""
     return op.risk_adjusted_return_quarter(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
 def symbol_beta(spark, data_dir):
+    """Each symbol's beta and correlation to its asset class's equal-weight daily return."""
     return op.symbol_beta(returns(spark, data_dir))
 
 
 def ticker_beats_asset_class(spark, data_dir):
+    """Symbols whose mean return since 1 January of ``as_of``'s year beats their class's pooled mean."""
     return op.ticker_beats_asset_class(returns(spark, data_dir), as_of=run_date(spark, data_dir))
 
 
@@ -384,22 +461,27 @@ def ticker_beats_asset_class(spark, data_dir):
 
 
 def lead_lag(spark, data_dir):
+    """Correlation of each leader's return with each follower's return ``offset`` bars later."""
     return op.lead_lag(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir))
 
 
 def low_vol_steady_growth_picks(spark, data_dir):
+    """Among symbols with a positive mean return, the k with the lowest population deviation."""
     return op.low_vol_steady_growth_picks(returns(spark, data_dir))
 
 
 def price_volume_divergence(spark, data_dir):
+    """Rising bars traded on strictly lower volume than the symbol's previous bar."""
     return op.price_volume_divergence(returns(spark, data_dir))
 
 
 def risk_averse_avoid_asset_class(spark, data_dir):
+    """Per class over the last ``days`` days: pooled population deviation of returns and the worst drawdown."""
     return op.risk_averse_avoid_asset_class(returns(spark, data_dir), max_date=run_date(spark, data_dir))
 
 
 def worst_day_recovery(spark, data_dir):
+    """Each symbol's worst daily drop, when the close regained the pre-drop close, and the days taken."""
     return op.worst_day_recovery(returns(spark, data_dir))
 
 
@@ -412,28 +494,34 @@ DEFAULT_SNAPSHOT_SYMBOL = "GC=F"
 
 
 def compare_tickers(spark, data_dir, symbols: str = DEFAULT_COMPARE_TEXT, per_symbol: bool = False):
+    """Newest drawdown rows for a typed list of symbols."""
     return op.compare_tickers(lookup_table(spark, data_dir), symbols, per_symbol)
 
 
 def ticker_snapshot(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL):
+    """The newest drawdown row of one symbol, matched exactly; no row for an unknown symbol."""
     return op.ticker_snapshot(lookup_table(spark, data_dir), symbol)
 
 
 
 def lookup_request_answers(spark, data_dir):
+    """Answer every logged compare and summary request in one batch."""
     requests = read_api_requests(spark, table_path(data_dir, "api_requests"))
     return op.lookup_request_answers(requests, lookup_table(spark, data_dir))
 
 
 def summary_rate_limit_audit(spark, data_dir):
+    """Summary requests beyond ``limit`` per caller address in one fixed UTC calendar minute."""
     return op.summary_rate_limit_audit(read_api_requests(spark, table_path(data_dir, "api_requests")))
 
 
 def symbol_scorecard(spark, data_dir):
+    """Coverage, cumulative return, volatility, drawdown, return-to-risk and latest 30-bar volatility per symbol."""
     return op.symbol_scorecard(bars(spark, data_dir))
 
 
 def asset_class_overview(spark, data_dir):
+    """Symbol count, pooled return statistics, volatility, six-month performance and index level per class."""
     b = bars(spark, data_dir)
     return op.asset_class_overview(b, op.daily_returns(b), max_date=run_date(spark, data_dir))
 
