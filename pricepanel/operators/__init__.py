@@ -40,6 +40,7 @@ from pricepanel.operators.lookups import (
     lookup_request_answers,
     split_symbol_list,
     summary_rate_limit_audit,
+    ticker_history,
     ticker_snapshot,
 )
 from pricepanel.operators.overview import asset_class_overview, symbol_scorecard

@@ -498,6 +498,12 @@ def compare_tickers(spark, data_dir, symbols: str = DEFAULT_COMPARE_TEXT, per_sy
     return op.compare_tickers(lookup_table(spark, data_dir), symbols, per_symbol)
 
 
+def ticker_history(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL, days: int = 90):
+    """One symbol's drawdown rows over the last ``days`` days of data."""
+    since = F.date_sub(run_date(spark, data_dir), days)
+    return op.ticker_history(lookup_table(spark, data_dir), symbol, start=since)
+
+
 def ticker_snapshot(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL):
     """The newest drawdown row of one symbol, matched exactly; no row for an unknown symbol."""
     return op.ticker_snapshot(lookup_table(spark, data_dir), symbol)

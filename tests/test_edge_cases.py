@@ -303,3 +303,11 @@ def test_symbol_beta_recovers_a_known_slope(spark):
     assert beta["B-USD"].beta_to_class == pytest.approx(4 / 3)
     assert beta["A-USD"].correlation_to_class == pytest.approx(1.0)
     assert beta["A-USD"].days_used == 6
+
+
+def test_ticker_history_is_exact_and_inclusive(spark):
+    rows = series("CUR-USD", [1, 2, 3, 4]) + series("cur-usd", [9, 9, 9, 9])
+    dd = op.rolling_drawdown(op.rolling_peak_and_base(staged(spark, rows)))
+    got = [r.trade_date for r in op.ticker_history(dd, "CUR-USD", "2024-01-02", "2024-01-03").orderBy("trade_date").collect()]
+    assert got == [D("2024-01-02"), D("2024-01-03")]
+    assert op.ticker_history(dd, "CUR-USD").count() == 4
