@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,7 +25,7 @@ from pricepanel.llm.pieces import ByPiece, read_ranks
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Pairs of tokens whose compatibility a worker remembers before it starts afresh.
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 class BytePairs:
@@ -50,7 +49,7 @@ class BytePairs:
         for rank, token in enumerate(tokens):
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.encode = ByPiece(self.encode_piece, lambda parts: tuple(chain.from_iterable(parts)))
+        self.packed = ByPiece(lambda piece: np.array(self.encode_piece(piece), dtype=np.int32).tobytes(), b"".join)
 
     def _longest_beginning(self, token: bytes) -> int | None:
         """The longest other token that ``token`` begins with."""
@@ -120,9 +119,9 @@ class BytePairs:
                 token = self.shorter[token]
         return tuple(found)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the tokens stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def encode(self, text: str) -> np.ndarray:
+        """The tokens of a whole text."""
+        return np.frombuffer(self.packed(text), dtype=np.int32)
 
 
 _OF_WORKER: dict[int, BytePairs] = {}
@@ -145,7 +144,7 @@ def encode(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = _worker_copy(shared.value)
         for texts in batches:
-            yield pd.Series([np.array(pairs.encode(text), dtype=np.int32) for text in texts], dtype=object)
+            yield pd.Series([pairs.encode(text) for text in texts], dtype=object)
 
     return ids.asNondeterministic()(text)  # so that Spark computes it once for several uses
 

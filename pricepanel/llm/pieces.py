@@ -11,7 +11,7 @@ import regex
 # The split pattern that belongs to the byte-level rank files.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Results a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 T = TypeVar("T")
 
 
@@ -45,15 +45,22 @@ class ByPiece(Generic[T]):
     """
 
     def __init__(self, of_piece: Callable[[bytes], T], joined: Callable[[Iterable[T]], T]):
+        self.of_piece = lambda piece: of_piece(piece.encode("utf-8", "replace"))
         self.joined = joined
-        self.pieces = Remembered(lambda piece: of_piece(piece.encode("utf-8", "replace")))
-        self.words = Remembered(lambda word: None if word.isspace() else self.whole(word))
+        self.words = Remembered(self._of_word)
 
-    def whole(self, text: str) -> T:
-        return self.joined(map(self.pieces.__getitem__, PIECE.findall(text)))
+    def _of_word(self, word: str) -> T | None:
+        if word.isspace():
+            return None
+        pieces = PIECE.findall(word)
+        return self.of_piece(word) if len(pieces) == 1 else self._of_pieces(pieces)
+
+    def _of_pieces(self, pieces: list[str]) -> T:
+        parts = zip(pieces, map(self.words.__getitem__, pieces), strict=True)
+        return self.joined([self.of_piece(piece) if part is None else part for piece, part in parts])
 
     def __call__(self, text: str) -> T:
         if "\0" in text:
-            return self.whole(text)
+            return self._of_pieces(PIECE.findall(text))
         parts = list(map(self.words.__getitem__, text.replace(" ", "\0 ").split("\0")))
-        return self.whole(text) if None in parts else self.joined(parts)
+        return self._of_pieces(PIECE.findall(text)) if None in parts else self.joined(parts)
