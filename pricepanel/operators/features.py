@@ -19,7 +19,7 @@ from pricepanel.functions import (
     session_date,
     trailing,
 )
-from pricepanel.operators.comoments import correlation_from_sums, pair_moments
+from pricepanel.operators.comoments import correlation, pair_moments
 
 BAR_COLUMNS = [
     "ticker_symbol",
@@ -163,9 +163,7 @@ def pair_correlations(returns: DataFrame, min_overlap: int = 0, blocks: int | Co
     out = m.select(
         F.col("a").alias("ticker_a"),
         F.col("b").alias("ticker_b"),
-        correlation_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias(
-            "correlation"
-        ),
+        correlation().alias("correlation"),
         F.col("overlap").alias("days_overlap"),
     )
     if min_overlap > 0:

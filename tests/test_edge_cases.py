@@ -172,6 +172,24 @@ def test_constant_series_and_single_shared_date_have_null_correlation(spark):
     assert all(r.lead_lag_correlation is None for r in op.lead_lag(rets).filter("leader = 'K-USD'").collect())
 
 
+def test_nearly_constant_series_have_their_true_correlation(spark):
+    days = [dt.date(2023, 12, 1) + dt.timedelta(days=k) for k in range(60)]
+    wave = [(k * 7) % 11 for k in range(60)]
+    returns = {
+        "NEAR": [0.01 + 1e-9 * w for w in wave],
+        "SAME": [0.02 * w for w in wave],
+        "AGAINST": [0.3 - 1e-7 * w for w in wave],
+        "CONSTANT": [0.01] * 60,
+    }
+    rows = [(name, day, value) for name, values in returns.items() for day, value in zip(days, values, strict=True)]
+    rows.append(("CONSTANT", dt.date(2023, 11, 30), 0.7))  # it varies, but not on a date that it shares
+    df = spark.createDataFrame(rows, "ticker_symbol string, trade_date date, daily_return double")
+    found = {(r.ticker_a, r.ticker_b): r.correlation for r in op.pair_correlations(df).collect()}
+    assert found[("NEAR", "SAME")] == pytest.approx(1, abs=1e-6)
+    assert found[("AGAINST", "NEAR")] == pytest.approx(-1, abs=1e-6)
+    assert all(value is None for pair, value in found.items() if "CONSTANT" in pair)
+
+
 def test_class_index_is_zero_after_a_total_loss_and_null_after_worse(spark):
     data = [
         ("Equity (Nifty 50)", "2024-01-01", None),
