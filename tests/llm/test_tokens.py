@@ -40,11 +40,11 @@ def library() -> tiktoken.Encoding:
 
 
 def greedy_count(text: str) -> int:
-    known, count = set(tokens()), 0
+    known, longest, count = library()._mergeable_ranks, 128, 0
     for piece in PIECE.findall(text):
         rest = piece.encode()
         while rest:
-            rest = rest[next(n for n in range(len(rest), 0, -1) if rest[:n] in known) :]
+            rest = rest[next(n for n in range(min(len(rest), longest), 0, -1) if rest[:n] in known) :]
             count += 1
     return count
 
