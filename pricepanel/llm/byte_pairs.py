@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.common import table, text_or_empty
+from pricepanel.llm.common import share_with_workers, table, text_or_empty
 from pricepanel.llm.pieces import ByPiece, read_ranks
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -138,7 +138,7 @@ def _worker_copy(tokens: list[bytes]) -> BytePairs:
 
 def encode(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     """The token ids of each whole text, without special tokens."""
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = share_with_workers(spark, tokens)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -151,7 +151,7 @@ def encode(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
 
 def decode(ids: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     """The bytes that each list of token ids stands for."""
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = share_with_workers(spark, tokens)
 
     @F.pandas_udf("binary")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

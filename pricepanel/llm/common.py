@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,20 @@ from pricepanel.session import run_folder
 TRAINING_DOCUMENTS = 8_000
 
 
+# Bytes of text that a Python worker gets at once, however many rows those are.
+TEXT_BATCH_BYTES = 4_000_000
+
+
+def share_with_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Send a model or vocabulary to the Python workers that apply it to whole texts.
+
+    Also limits the session's batches for Python workers by bytes. Spark's own limit is by
+    rows, and thousands of long texts at once would take more memory than an executor has.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH_BYTES))
+    return spark.sparkContext.broadcast(value)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``folder``, stored as ``<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

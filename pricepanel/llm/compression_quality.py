@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.common import fit_logistic, id_remainder, labelled_texts, table, text_or_empty
+from pricepanel.llm.common import fit_logistic, id_remainder, labelled_texts, share_with_workers, table, text_or_empty
 
 DICTIONARY_BYTES = 64_000
 SAMPLE_BYTES = 1_000
@@ -87,7 +87,7 @@ def train(texts: list[str], labels: np.ndarray) -> CompressionModel:
 
 def quality_score(model: CompressionModel, text: Column, spark: SparkSession) -> Column:
     """The probability, from 0 to 1, that each whole text is good; the empty text gets a score too."""
-    shared = spark.sparkContext.broadcast(tuple(model))
+    shared = share_with_workers(spark, tuple(model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

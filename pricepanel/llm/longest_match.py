@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.common import table, text_or_empty
+from pricepanel.llm.common import share_with_workers, table, text_or_empty
 from pricepanel.llm.pieces import ByPiece, read_ranks
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -86,7 +86,7 @@ def _worker_copy(tokens: list[bytes]) -> LongestMatchCounter:
 
 def token_count(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     """Greedy longest-match tokens in each whole text."""
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = share_with_workers(spark, tokens)
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

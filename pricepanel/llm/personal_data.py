@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.common import table, text_or_empty
+from pricepanel.llm.common import share_with_workers, table, text_or_empty
 from pricepanel.llm.personal_examples import EXAMPLES
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -284,7 +284,7 @@ def find_spans(model: FieldModel, texts: Sequence[str]) -> list[tuple[list[Span]
 
 def personal_data(text: Column, spark: SparkSession, model: FieldModel | None = None) -> Column:
     """Per whole text a struct of ``base`` and ``spans``; places are code points, ends exclusive."""
-    shared = spark.sparkContext.broadcast(tuple(model or train()))
+    shared = share_with_workers(spark, tuple(model or train()))
 
     def rows(spans: list[Span]) -> list[dict]:
         return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
@@ -311,7 +311,7 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(text: Column, spark: SparkSession, model: FieldModel | None = None) -> Column:
     """Each whole text with its personal data replaced by the kind in brackets."""
-    shared = spark.sparkContext.broadcast(tuple(model or train()))
+    shared = share_with_workers(spark, tuple(model or train()))
 
     @F.pandas_udf("string")
     def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
