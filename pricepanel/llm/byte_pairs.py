@@ -123,6 +123,10 @@ class BytePairs:
         """The tokens of a whole text."""
         return np.frombuffer(self.packed(text), dtype=np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that these tokens stand for."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
 
 _OF_WORKER: dict[int, BytePairs] = {}
 
@@ -162,6 +166,23 @@ def decode(ids: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
+    """The token ``ids`` of each whole text with the ``bytes`` that these ids stand for.
+
+    One Python worker for each task does both, so the ids don't travel back to a second one.
+    """
+    shared = share_with_workers(spark, tokens)
+
+    @F.pandas_udf("ids array<int>, bytes binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = _worker_copy(shared.value)
+        for texts in batches:
+            ids = [pairs.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "bytes": pd.Series(map(pairs.decode, ids), dtype=object)})
+
+    return both.asNondeterministic()(text)  # so that Spark computes it once for several uses
+
+
 def encode_documents(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``doc_id`` and ``ids`` of every row; a null text counts as empty and has no ids."""
     return docs.select("doc_id", encode(text_or_empty(), tokens, docs.sparkSession).alias("ids"))
@@ -173,10 +194,11 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     ``vocabulary`` is the folder of the rank file, by default that named by TOKENIZER_DIR.
     """
     tokens = read_ranks(os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = encode_documents(table(spark, folder, "documents"), tokens)
-    return encoded.select(
+    both = round_trip(text_or_empty(), tokens, spark)
+    coded = table(spark, folder, "documents").select("doc_id", both.alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokens, spark), 256).alias("decoded_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
