@@ -11,6 +11,7 @@ starts a local session for development instead.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -30,6 +31,8 @@ _INPUTS = {
     "configured_universe",
     "run_date",
     "raw_run_date",
+    "run_landing",
+    "refresh_store",
     "symbol_blocks",
 }
 
@@ -50,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=job_names())
     run.add_argument("data_dir", help="folder holding feed_bars.parquet and the other landed tables")
     run.add_argument("--output", help="write the result here as Parquet, replacing what is there")
+    run.add_argument("--store", help="folder of the lasting raw table that a loading job continues")
+    run.add_argument("--as-of", type=dt.date.fromisoformat, help="run date of a backfill or daily increment")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--local", action="store_true", help="use a local session")
     args = parser.parse_args(argv)
@@ -58,6 +63,11 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
 
+    job = getattr(jobs, args.job)
+    options = {k: v for k, v in (("store", args.store), ("as_of", args.as_of)) if v is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
+
     if args.local:
         from pricepanel.session import local_session
 
@@ -66,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"pricepanel-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

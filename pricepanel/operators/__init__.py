@@ -5,6 +5,7 @@ from pricepanel.operators.audit import (
     daily_run_gaps,
     feed_quality_report,
     late_arrival_profile,
+    load_ledger,
     restatement_audit,
 )
 from pricepanel.operators.cross_asset import asset_comparison, gold_silver_ratio, rolling_drawdown, sector_rotation

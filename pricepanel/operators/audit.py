@@ -7,10 +7,10 @@ aggregation instead of being shuffled row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.operators.ingest import invalid_reason, valid_feed
+from pricepanel.operators.ingest import invalid_reason, valid_feed, with_validation
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
@@ -163,3 +163,27 @@ def late_arrival_profile(feed: DataFrame, landing_batches: DataFrame, late_days:
         F.sum(F.when(lateness > late_days, F.col("_rows")).otherwise(0)).cast("bigint").alias("late_rows"),
         F.max(lateness).cast("int").alias("max_lateness_days"),
     )
+
+
+def load_ledger(feed: DataFrame) -> DataFrame:
+    """What each landed batch does to the raw table when batches are applied in order.
+
+    A valid key is inserted by the lowest batch that holds it; a later batch changes it or repeats
+    its latest values. ``table_rows`` is the table's size after the batch. The last window has one
+    row per batch, however large the batches are.
+    """
+    versions = with_validation(feed).select(
+        "batch_seq",
+        "ticker",
+        "bar_time",
+        F.when(F.col("reject_reason").isNull(), F.struct("open", "high", "low", "close", "volume")).alias("bar"),
+    )
+    earlier = Window.partitionBy("ticker", "bar_time").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, -1)
+    steps = versions.distinct().withColumn("before", F.last("bar", ignorenulls=True).over(earlier))
+    known = F.col("bar").isNotNull() & F.col("before").isNotNull()
+    batches = steps.groupBy("batch_seq").agg(
+        F.count_if(F.col("bar").isNotNull() & F.col("before").isNull()).alias("inserted_keys"),
+        F.count_if(known & (F.col("bar") != F.col("before"))).alias("changed_keys"),
+        F.count_if(known & (F.col("bar") == F.col("before"))).alias("unchanged_keys"),
+    )
+    return batches.withColumn("table_rows", F.sum("inserted_keys").over(Window.orderBy("batch_seq")))

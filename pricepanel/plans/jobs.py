@@ -8,11 +8,15 @@ a rerun over the same landed files returns the same rows.
 
 Jobs that write (loading, landing, refresh, marts) put their output in a new
 folder under the cluster's shared folder (``spark.checkpoint.dir``) and return
-what they wrote, read back.
+what they wrote, read back. The loading jobs take a ``store`` instead: the folder
+of a lasting raw table, which the next run continues.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -540,44 +544,70 @@ def raw_run_date(raw_df: DataFrame):
     return raw_df.agg(F.max(utc_date("bar_time"))).scalar()
 
 
-def raw_bar_load(spark, data_dir):
-    """Validate and deduplicate every landed row into a fresh raw table; return the stored table."""
-    out = run_folder(spark, "raw-bar-load")
+def run_landing(store: str, label: str) -> str:
+    """A new landing folder for the rows of one run."""
+    return f"{store}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def refresh_store(spark, data_dir, store: str) -> None:
+    """Land the batches that ``store`` lacks and stream them into its raw table."""
+    storage.land_new_batches(feed(spark, data_dir), f"{store}/landing")
+    streaming.incremental_refresh(spark, f"{store}/landing", f"{store}/raw", f"{store}/checkpoint", f"{store}/work")
+
+
+def raw_bar_load(spark, data_dir, store: str | None = None):
+    """Validate and deduplicate every landed row, replace the raw table in ``store`` and return it."""
+    out = store or run_folder(spark, "raw-bar-load")
     storage.load_raw(feed(spark, data_dir), f"{out}/raw", f"{out}/quarantine")
     return storage.read_raw_table(spark, f"{out}/raw")
 
 
-def history_backfill(spark, data_dir):
-    """Land five years of configured symbols' bars as one batch and load them into a new raw table."""
-    out = run_folder(spark, "history-backfill")
+def history_backfill(spark, data_dir, store: str | None = None, as_of: dt.date | None = None):
+    """Land five years of configured symbols' bars as one batch and load them into the raw table in ``store``.
+
+    Returns the backfilled rows. Without ``as_of`` the run date is the latest date in the data.
+    """
+    out = store or run_folder(spark, "history-backfill")
     r = raw(spark, data_dir)
-    rows = op.history_window(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
-    storage.land_and_upsert(rows, f"{out}/landing/backfill", f"{out}/raw", f"{out}/staging")
-    if not storage.path_exists(spark, f"{out}/raw"):
-        return spark.createDataFrame([], rows.schema)
-    return storage.read_raw_table(spark, f"{out}/raw")
+    rows = op.history_window(r, configured_universe(spark, data_dir), as_of=as_of or raw_run_date(r))
+    landed = storage.land_and_upsert(rows, run_landing(out, "backfill"), f"{out}/raw", f"{out}/staging")
+    return landed.select(*RAW_COLUMNS)
+
 
+def daily_increment(spark, data_dir, store: str | None = None, as_of: dt.date | None = None):
+    """Land each configured symbol's newest bar as its own batch and upsert it into the raw table in ``store``.
 
-def daily_increment(spark, data_dir):
-    """Land each configured symbol's newest bar as its own batch and upsert it; return the increment."""
-    out = run_folder(spark, "daily-increment")
+    Returns the increment. Without ``as_of`` the run date is the latest date in the data; a date that
+    ``daily_run_gaps`` reports makes up for that day's missing run.
+    """
+    out = store or run_folder(spark, "daily-increment")
     r = raw(spark, data_dir)
-    rows = op.latest_bar_per_symbol(r, configured_universe(spark, data_dir), as_of=raw_run_date(r))
-    landed = storage.land_and_upsert(rows, f"{out}/landing/increment", f"{out}/raw", f"{out}/staging")
+    rows = op.latest_bar_per_symbol(r, configured_universe(spark, data_dir), as_of=as_of or raw_run_date(r))
+    landed = storage.land_and_upsert(rows, run_landing(out, "increment"), f"{out}/raw", f"{out}/staging")
     return landed.select(*RAW_COLUMNS)
 
 
+def load_ledger(spark, data_dir, store: str | None = None):
+    """Load batches not yet seen into the raw table in ``store``; return what each batch changed.
+
+    The ledger is stored beside the table. A run that stopped is continued by the next one.
+    """
+    out = store or run_folder(spark, "load-ledger")
+    refresh_store(spark, data_dir, out)
+    op.load_ledger(storage.read_landing(spark, f"{out}/landing")).write.mode("overwrite").parquet(f"{out}/ledger")
+    return spark.read.parquet(f"{out}/ledger")
+
+
 def land_batches(spark, data_dir):
     """Write every landed batch to its own folder; return the manifest of what was written."""
     out = run_folder(spark, "land-batches")
     return storage.land_batches(feed(spark, data_dir), f"{out}/landing")
 
 
-def incremental_refresh(spark, data_dir):
-    """Land every batch, then stream them into the raw table with a checkpoint; return the table."""
-    out = run_folder(spark, "incremental-refresh")
-    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
-    streaming.incremental_refresh(spark, f"{out}/landing", f"{out}/raw", f"{out}/checkpoint", f"{out}/work")
+def incremental_refresh(spark, data_dir, store: str | None = None):
+    """Stream every batch not yet seen into the raw table in ``store``, with a checkpoint; return the table."""
+    out = store or run_folder(spark, "incremental-refresh")
+    refresh_store(spark, data_dir, out)
     return storage.read_raw_table(spark, f"{out}/raw")
 
 

@@ -124,19 +124,19 @@ def test_streamed_summary_survives_a_failure_after_the_raw_upsert(spark, scratch
     landing = os.path.join(scratch, "landing")
     storage.land_batches(tiny_feed, landing)
     paths = [os.path.join(scratch, p) for p in ("raw", "md", "cp", "work")]
-    real_write = derived._write_change
+    real_changes = derived.market_daily_changes
     calls = {"n": 0}
 
-    def failing_once(rows, result_path, batch_id):
+    def failing_once(spark, table_path, changed_keys):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("simulated loss after the raw table was rewritten")
-        real_write(rows, result_path, batch_id)
+        return real_changes(spark, table_path, changed_keys)
 
-    monkeypatch.setattr(derived, "_write_change", failing_once)
+    monkeypatch.setattr(derived, "market_daily_changes", failing_once)
     with pytest.raises(Exception):
         streaming.streaming_market_daily(spark, landing, *paths, max_files_per_trigger=40)
-    monkeypatch.setattr(derived, "_write_change", real_write)
+    monkeypatch.setattr(derived, "market_daily_changes", real_changes)
     streaming.streaming_market_daily(spark, landing, *paths, max_files_per_trigger=40)
     bars = op.stage_prices(op.raw_bars(tiny_feed))
     got = table_rows(streaming.current_market_daily(spark, paths[1]))
