@@ -125,7 +125,7 @@ class BytePairs:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that these tokens stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 _OF_WORKER: dict[int, BytePairs] = {}
