@@ -7,8 +7,9 @@
    only the low bits are kept, packed side by side; they estimate the similarity of two sets
    from the number of equal groups of bits, corrected for groups that are equal by chance.
 3. In each bucket of classes with one key, every class is linked to the smallest if the
-   estimate isn't far too low. Connected, these loose links form clusters, outside of which
-   no similar pair is expected.
+   estimate isn't far too low. Classes so close to the smallest that it is linked to all that
+   resemble them are done; the others are compared with each other. Connected, these loose
+   links form clusters, outside of which no similar pair is expected.
 4. Clusters are compared inside in blocks of bounded size. Pairs whose estimate could reach
    the threshold are confirmed by exact intersections. A block returns only the links that
    hold its groups together, never all pairs.
@@ -36,6 +37,8 @@ BITS = 2
 # Estimates of a pair's similarity stray by 0.04 (one standard deviation).
 LOOSE, DOUBTFUL = 0.4, 0.2
 BLOCK = 1_000
+# Rows of small buckets that one task compares at once, each bucket by itself.
+BUCKET_ROWS = 20_000
 # Shingles hashed at once, which bounds a worker's memory whatever the texts.
 AT_ONCE = 400_000
 COLUMNS = 4_096
@@ -134,19 +137,78 @@ def similarity(bits: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series(estimated(*(np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (bits, other))))
 
 
-def _loose_links(classes: DataFrame) -> DataFrame:
-    """Each class linked to the smallest one of every bucket it is in, unless they clearly differ."""
+def bucket_links(ids: np.ndarray, bits: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that join all classes which pairs with an estimate of ``least`` connect, as few as possible."""
+    links, rest, waiting = [], np.arange(len(ids)), []
+    while len(rest):
+        if not waiting:
+            waiting, rest = [rest[0]], rest[1:]
+        here = waiting.pop()
+        near = estimated(bits[here], bits[rest]) >= least
+        links += [(int(ids[here]), int(ids[k])) for k in rest[near]]
+        waiting += rest[near].tolist()
+        rest = rest[~near]
+    return links
+
+
+def _parts_that_meet(members: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
+    """``id`` and ``group`` of members in blocks ``a`` and ``b`` of bounded size, in which all pairs of a group meet.
+
+    ``sizes`` has the number of ``parts`` of each group. Parts i and j meet in block (i, j).
+    Part i goes to all its blocks; a single part meets itself.
+    """
+    others = F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))
+    return (
+        members.join(sizes, group)
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+        .select("id", group, "part", F.explode(others).alias("other"), "parts")
+        .where((F.col("parts") == 1) | (F.col("part") != F.col("other")))
+        .select("id", group, F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    )
+
+
+def _loose_links(classes: DataFrame, percent: int = 80) -> DataFrame:
+    """Links that connect any two classes of a bucket whose estimate could reach ``percent``."""
+    # As 1 - estimate is a distance, a class this close to the smallest one has no similar class
+    # that isn't linked to the smallest one as well.
+    least = percent / 100 - DOUBTFUL
+    close = LOOSE + 1 - least
     members = classes.select("id", F.explode("bands").alias("band_key"))
     # An aggregate finds the smallest id, so that no task has to hold a whole bucket.
     first = members.groupBy("band_key").agg(F.min("id").alias("low"), F.count("*").alias("size")).where("size > 1")
-    pairs = members.join(first, "band_key").where("id != low").select("low", F.col("id").alias("high")).distinct()
+    others = members.join(first, "band_key").where("id != low").select("band_key", "low", F.col("id").alias("high"), "size")
     bits = classes.select("id", "bits")
-    return (
-        pairs.join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
+    compared = stored(
+        others.select("low", "high")
+        .distinct()
+        .join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
         .join(bits.select(F.col("id").alias("high"), "bits"), "high")
-        .where(similarity("low_bits", "bits") >= LOOSE)
-        .select("low", "high")
+        .select("low", "high", similarity("low_bits", "bits").alias("estimate")),
+        "first-links",
     )
+    # A bucket of two has no other pair.
+    rest = others.where("size > 2").join(compared.where(F.col("estimate") < close), ["low", "high"], "left_semi")
+    rest = stored(rest.select(F.col("high").alias("id"), "band_key"), "bucket-rest")
+    sizes = rest.groupBy("band_key").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = sizes.select("band_key", F.ceil(F.when(F.col("size") > BLOCK, F.col("size") / (BLOCK // 2)).otherwise(1)).alias("parts"))
+    blocks = _parts_that_meet(rest, "band_key", sizes)
+    tasks = F.lit(1 + rest.count() // BUCKET_ROWS)
+    # Large buckets have tasks of their own, small ones share them.
+    task = F.when(F.col("a") == F.col("b"), F.pmod(F.xxhash64("band_key"), tasks)).otherwise(F.xxhash64("band_key", "a", "b"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["band_key", "id"])
+        keys, ids = rows["band_key"].to_numpy(), rows["id"].to_numpy()
+        every = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(rows)]
+        links = {link for a, b in zip(cuts, cuts[1:], strict=False) for link in bucket_links(ids[a:b], every[a:b], least)}
+        return pd.DataFrame(sorted(links), columns=["low", "high"], dtype="int64")
+
+    later = (
+        blocks.withColumn("task", task).join(bits, "id").select("task", "band_key", "id", "bits")
+        .groupBy("task").applyInPandas(compare, "low long, high long")
+    )
+    return compared.where(F.col("estimate") >= LOOSE).select("low", "high").union(later)
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -193,16 +255,7 @@ def _confirmed(classes: DataFrame, texts: DataFrame, clusters: DataFrame, width:
     """Confirmed links inside all clusters; a large cluster is compared by pairs of its parts."""
     members = clusters.select("id", "component").union(clusters.select("component", "component")).distinct()
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    # Parts i and j meet in block (i, j). Part i goes to all its blocks; a single part meets itself.
-    others = F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))
-    blocks = (
-        members.join(sizes, "component")
-        .withColumn("part", part)
-        .select("id", "component", "part", F.explode(others).alias("other"), "parts")
-        .where((F.col("parts") == 1) | (F.col("part") != F.col("other")))
-        .select("id", "component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-    )
+    blocks = _parts_that_meet(members, "component", sizes)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
@@ -233,7 +286,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select("id", "same_set", "of.*"),
         "classes",
     )
-    clusters = smallest_reachable(_loose_links(classes), "clusters")
+    clusters = smallest_reachable(_loose_links(classes, percent), "clusters")
     links = smallest_reachable(_confirmed(classes, texts, clusters, width, percent), "groups")
     by_class = classes.join(links, "id", "left").select("same_set", F.coalesce("component", "id").alias("component_id"))
     return (

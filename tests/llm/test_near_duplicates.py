@@ -5,6 +5,10 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import numpy as np
+import pytest
+
+from pricepanel.llm import near_duplicates
 from pricepanel.llm.near_duplicates import near_duplicate_groups
 from tests.llm.samples import documents, invented_words
 
@@ -39,10 +43,31 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_a_large_group_is_compared_in_parts(spark, monkeypatch):
-    from pricepanel.llm import near_duplicates
-
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     words = invented_words(5, 300)
     texts = {i: " ".join([*words[:i], f"only{i}", *words[i:]]) for i in range(90)}
     found = near_duplicate_groups(documents(spark, [(i, text, "a") for i, text in texts.items()]))
     assert {row.component_id for row in found.collect()} == {0}
+
+
+def test_near_copies_among_documents_of_common_lines(spark):
+    lines = [invented_words(k, 8) for k in range(100)]
+    random = np.random.default_rng(3)
+    texts = {i: " ".join(w for k in np.sort(random.permutation(100)[:40]) for w in lines[k]) for i in range(2000)}
+    for i in range(0, 2000, 20):  # each copy has an ending of its own
+        texts[10_000 + i] = " ".join([texts[i], *invented_words(1000 + i, 50)])
+    found = near_duplicate_groups(documents(spark, [(i, text, "a") for i, text in texts.items()]), width=4).collect()
+    group = {row.doc_id: row.component_id for row in found}
+    assert [i for i in range(0, 2000, 20) if group[i] != group[10_000 + i]] == []
+
+
+@pytest.mark.parametrize("block", [20, 1000])
+def test_a_bucket_links_pairs_that_its_smallest_document_does_not_resemble(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    random = np.random.default_rng(5)
+    rows = []
+    for k in range(1, 41):
+        bits = bytearray(random.bytes(near_duplicates.BANDS * near_duplicates.ROWS * near_duplicates.BITS // 8))
+        rows += [(k, bits, [7]), (100 + k, bits, [7])]
+    classes = spark.createDataFrame([(0, bytearray(32), [7]), *rows], "id long, bits binary, bands array<long>")
+    assert {(r.low, r.high) for r in near_duplicates._loose_links(classes).collect()} >= {(k, 100 + k) for k in range(1, 41)}
