@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pricepanel.llm import near_duplicates
 from pricepanel.llm.near_duplicates import near_duplicate_groups
 from tests.llm.samples import documents, invented_words
@@ -71,3 +72,9 @@ def test_a_bucket_links_pairs_that_its_smallest_document_does_not_resemble(spark
         rows += [(k, bits, [7]), (100 + k, bits, [7])]
     classes = spark.createDataFrame([(0, bytearray(32), [7]), *rows], "id long, bits binary, bands array<long>")
     assert {(r.low, r.high) for r in near_duplicates._loose_links(classes).collect()} >= {(k, 100 + k) for k in range(1, 41)}
+
+
+def test_documents_without_an_id_pass_the_stage(spark):
+    docs = documents(spark, [(1, "One two three", "a"), (2, "one two three", "a"), (None, "One two three", "a"), (None, None, "b")])
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, row.text or "") for row in kept) == [(0, ""), (0, "One two three"), (1, "One two three")]
