@@ -6,8 +6,9 @@ leaf of each tree. A query visits the leaves of all trees in the order of one sh
 priority queue: the closer it lies to the borders on the way to a leaf, the sooner that
 leaf comes. The vectors of the visited leaves are compared with the query exactly.
 
-Leaves are stored in blocks of bounded size, so that no task holds more than a few
-thousand vectors, however many lie close together.
+Leaves are stored in blocks of bounded size, and the queries that visit a block come in
+slices, each with a copy of the block. So no task holds more than a few thousand vectors at
+once, however many lie close together or ask.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ LEAST_SAMPLED_LEAF = 20
 # Share of all leaves that a query visits. Vectors without any clusters need this much for a recall of 0.9.
 VISITED = 0.4
 BLOCK_ROWS = 4_000
+# Queries that are compared with a block at once, on average at most.
+SLICE_ROWS = 4_000
 
 
 class Forest(NamedTuple):
@@ -131,7 +134,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
     """
     spark = vectors.sparkSession
     usable = vectors.where(_usable("embedding")).select("vec_id", F.col("embedding").alias("vector"), is_query.alias("asks"))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("count"), F.count_if("asks").alias("queries"))
+    lengths = lengths.orderBy(F.desc("count"), "length").first()
     nothing = "query_id long, rank int, vec_id long, score double"
     if lengths is None:
         return spark.createDataFrame([], nothing)
@@ -164,11 +168,15 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS)
                 found.append([b for k in at for b in range(forest.first_block[k], forest.first_block[k + 1])])
             yield pd.Series(found, dtype=object)
 
+    # As many slices as all queries need, since they may all visit the same block.
+    slices = 1 + lengths["queries"] // SLICE_ROWS
     members = usable.select("vec_id", "vector", F.explode(home("vec_id", "vector")).alias("block"))
+    members = members.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     queries = usable.where("asks").select("vec_id", "vector", F.explode(visits("vector")).alias("block"))
+    queries = queries.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
     found = (
-        members.groupBy("block")
-        .cogroup(queries.groupBy("block"))
+        members.groupBy("block", "slice")
+        .cogroup(queries.groupBy("block", "slice"))
         .applyInPandas(lambda m, q: _closest(m, q, neighbours), "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pricepanel.llm import nearest_vectors
 from pricepanel.llm.nearest_vectors import nearest
 
 VECTOR = "vec_id long, embedding array<float>"
@@ -30,3 +31,20 @@ def test_recall_of_the_forest(spark):
     scores[np.arange(120), np.arange(0, 12_000, 100)] = -np.inf
     hits = sum(len(found[100 * k] & set(np.argsort(-row)[:10].tolist())) for k, row in enumerate(scores))
     assert hits / 1200 >= 0.9
+
+
+def test_queries_of_a_block_are_compared_in_slices(spark, monkeypatch):
+    compare = nearest_vectors._closest
+
+    def bounded(members, queries, neighbours):
+        assert len(queries) <= 60
+        return compare(members, queries, neighbours)
+
+    monkeypatch.setattr(nearest_vectors, "SLICE_ROWS", 20, raising=False)
+    monkeypatch.setattr(nearest_vectors, "_closest", bounded)
+    vectors = np.random.default_rng(4).standard_normal((400, 8)).astype(np.float32)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], VECTOR)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest(rows, F.col("vec_id") < 200, neighbours=3).collect()}
+    scores = vectors[:200].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(200), np.arange(200)] = -np.inf
+    assert found == {(k, n + 1): v for k, row in enumerate(scores) for n, v in enumerate(np.argsort(-row)[:3].tolist())}
