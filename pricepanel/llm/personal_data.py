@@ -2,8 +2,9 @@
 
 Patterns find email addresses, internet addresses, card numbers (with their check digit)
 and international phone numbers. A linear-chain conditional random field then reads the
-words that hold a digit or an at sign, in runs of neighbouring ones, and adds what the
-patterns don't cover, such as local phone numbers, passwords and access keys. It judges
+words that hold a digit, an at sign or ``name=value``, and those that follow the name of a
+secret, such as ``password: ...``, in runs of neighbouring ones. It adds what the patterns
+don't cover, such as local phone numbers, passwords and access keys. It judges
 words by their shape and context, is trained on a small table of labelled sentences, and
 is decoded by the Viterbi algorithm for many runs at once.
 """
@@ -35,8 +36,11 @@ EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# A word that holds a digit or an at sign.
-TELLING = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# A word that holds a digit, an at sign, or a name and its value.
+TELLING = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+|[^\s=]++=[^\s=]\S*+)")
+# The name of a secret up to its value, which may follow in the same word or in the next one.
+SECRET_NAME = re.compile(r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key)[\"']?\s{0,2}[:=]\s{0,2}(?=[^\s:=])", re.I)
+BLANK = re.compile(r"\s")
 MARK = re.compile(r"\{(\w+)\|([^}]*)\}")
 EDGES = "\"'.,;:!?<>[]{}|"
 
@@ -80,7 +84,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 class Run(NamedTuple):
-    """Neighbouring words that hold a digit or an at sign, and the words around them."""
+    """Neighbouring telling words and what the model sees of each."""
 
     words: list[tuple[int, int]]
     features: list[list[str]]
@@ -95,8 +99,8 @@ def _shape(word: str) -> str:
     return re.sub(r"[^\W\d_]+", lambda m: "A" if m.group().isupper() else "a", word)[:16]
 
 
-def _features(word: str, before: list[str], after: str) -> list[str]:
-    """What the model sees of a word: shape, lengths, marks, check digit and neighbours."""
+def _features(word: str, before: list[str], after: str, named: bool) -> list[str]:
+    """What the model sees of a word: shape, lengths, marks, check digit, neighbours, and if it is ``named`` a secret."""
     core, digits = word.strip(EDGES), _digits(word)
     name, _, value = core.partition("=")
     found = [
@@ -117,17 +121,35 @@ def _features(word: str, before: list[str], after: str) -> list[str]:
         found.append("capitals and digits")
     if value:
         found.append(f"name {name.lower()}")
+    if named:
+        found.append("named a secret")
+    return found
+
+
+def _named_secrets(text: str) -> set[tuple[int, int]]:
+    """The words that hold the value after a secret's name."""
+    found, done = set(), 0
+    for m in SECRET_NAME.finditer(text):
+        if m.end() < done:  # in the word before
+            continue
+        start = m.end()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
+        blank = BLANK.search(text, m.end())
+        done = blank.start() if blank else len(text)
+        found.add((start, done))
     return found
 
 
 def runs(text: str) -> list[Run]:
     """The runs of telling words in a text, with at most one space between neighbours."""
     groups: list[list[tuple[int, int]]] = []
-    for m in TELLING.finditer(text):
-        if groups and m.start() - groups[-1][-1][1] == 1 and text[m.start() - 1] == " ":
-            groups[-1].append(m.span())
+    named = _named_secrets(text)
+    for start, end in sorted(named.union(m.span() for m in TELLING.finditer(text))):
+        if groups and start - groups[-1][-1][1] == 1 and text[start - 1] == " ":
+            groups[-1].append((start, end))
         else:
-            groups.append([m.span()])
+            groups.append([(start, end)])
     found = []
     for words in groups:
         before = text[max(0, words[0][0] - 60) : words[0][0]].split()[-2:]
@@ -136,7 +158,12 @@ def runs(text: str) -> list[Run]:
         context = [*before, *texts]
         shift = len(before)
         features = [
-            _features(word, context[max(0, k + shift - 2) : k + shift], texts[k + 1] if k + 1 < len(texts) else after)
+            _features(
+                word,
+                context[max(0, k + shift - 2) : k + shift],
+                texts[k + 1] if k + 1 < len(texts) else after,
+                words[k] in named,
+            )
             for k, word in enumerate(texts)
         ]
         found.append(Run(words, features))
@@ -258,7 +285,8 @@ def _added_spans(text: str, run: Run, labels: np.ndarray, base: list[Span]) -> I
             joined.append((kind, start, end))
     for kind, start, end in joined:
         if kind == "secret":
-            start = max(start, text.rfind("=", start, end) + 1)
+            name = SECRET_NAME.search(text, start, end)
+            start = name.end() if name else max(start, text.rfind("=", start, end) + 1)
         while start < end and text[start] in EDGES:
             start += 1
         while start < end and text[end - 1] in EDGES:

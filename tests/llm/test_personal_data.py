@@ -54,3 +54,10 @@ def test_masking(spark):
     docs = documents(spark, [(1, "write to bo.li@mail.example.com or 10.0.0.7", "a"), (2, "", "a")])
     rows = docs.select("doc_id", mask_personal_data(docs["text"], spark).alias("text")).collect()
     assert {r.doc_id: r.text for r in rows} == {1: "write to [email] or [ip]", 2: ""}
+
+
+def test_secrets_without_digits_are_found():
+    texts = ["login with password=correcthorse today", "The password: correcthorse", "a token = \"correcthorse\" of mine"]
+    texts += ["open it with pwd:correcthorse", "see width=full color=red", "forgot the password of my account"]
+    found = [[(kind, text[a:b]) for kind, a, b in spans] for text, (_, spans) in zip(texts, find_spans(train(), texts), strict=True)]
+    assert found == [[("secret", "correcthorse")]] * 4 + [[], []]
