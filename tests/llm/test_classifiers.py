@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from pricepanel.llm.compression_quality import score_quality
-from pricepanel.llm.toxicity import score_toxicity
+from pricepanel.llm.toxicity import ToxicityModel, _Scorer, score_toxicity, train
 from tests.llm.samples import documents, invented_words
 
 INSULT = "you are a vile gromp and a snarg"  # invented insults
@@ -40,3 +42,12 @@ def test_quality_is_learned_from_compressed_sizes(spark):
     docs = documents(spark, [(k, text, "a") for k, text in texts.items()])
     scored = score_quality(docs, spark.createDataFrame(list(truth.items()), "doc_id long, quality int"))
     assert held_out_accuracy(scored, truth) > 0.95
+
+
+def test_words_after_a_sentence_mark_without_a_blank_count():
+    weights = {"gromp": 4.0}  # an invented insult
+    score, offending = _Scorer(ToxicityModel(weights, 0.0, 0.01))("go home.gromp")
+    assert score > 0.9
+    assert [(a, b) for a, b, _ in offending] == [(8, 13)]
+    texts = ["go home.gromp"] * 5 + ["go home"] * 5
+    assert "gromp" in train(texts, np.repeat([1.0, 0.0], 5)).weights
