@@ -19,13 +19,18 @@ TRAINING_DOCUMENTS = 8_000
 TEXT_BATCH_BYTES = 4_000_000
 
 
-def share_with_workers(spark: SparkSession, value: object) -> Broadcast:
-    """Send a model or vocabulary to the Python workers that apply it to whole texts.
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the session's batches for Python workers by bytes.
 
-    Also limits the session's batches for Python workers by bytes. Spark's own limit is by
-    rows, and thousands of long texts at once would take more memory than an executor has.
+    Spark's own limit is by rows, and thousands of long texts at once would take more memory
+    than an executor has.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH_BYTES))
+
+
+def share_with_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Send a model or vocabulary to the Python workers that apply it to whole texts, in limited batches."""
+    limit_batches(spark)
     return spark.sparkContext.broadcast(value)
 
 
@@ -100,3 +105,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def written_spans(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.concat_ws(
+        ",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+    )

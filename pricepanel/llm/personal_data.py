@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.common import share_with_workers, table, text_or_empty
+from pricepanel.llm.common import share_with_workers, table, text_or_empty, written_spans
 from pricepanel.llm.personal_examples import EXAMPLES
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -351,13 +351,6 @@ def mask_personal_data(text: Column, spark: SparkSession, model: FieldModel | No
     return mask(text)
 
 
-def _written(spans: str) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.concat_ws(
-        ",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
-    )
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` spans and all ``spans`` of every row; a null text counts as empty."""
     found = personal_data(text_or_empty(), docs.sparkSession)
@@ -369,4 +362,4 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(table(spark, folder, "documents"))
     kinds = F.col("base.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(_written("base"), 256).alias("base_sha256"), _written("spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(written_spans("base"), 256).alias("base_sha256"), written_spans("spans").alias("spans"))
