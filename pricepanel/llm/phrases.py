@@ -2,13 +2,13 @@
 
 Texts are cut at punctuation and mined per language with an FM-index over word numbers:
 
-1. Each task gathers texts up to a bounded number of words into a shard. For every language of a
-   shard, two Burrows-Wheeler transforms hold the words before each stretch of text, sorted by
-   what follows, and the words after it, sorted by what precedes. A phrase is an interval in
-   both, and each word that extends it on one side gives an interval again.
-2. All pairs of words are counted that way. The pairs' hashed counts are summed over all
-   shards; since a phrase isn't more frequent than its pairs, each shard only needs to know
-   which of its own pairs are frequent overall.
+1. Each task gathers texts up to a bounded number of words and makes a shard of those in each
+   language. Two Burrows-Wheeler transforms of a shard hold the words before each stretch of
+   text, sorted by what follows, and the words after it, sorted by what precedes. A phrase is
+   an interval in both, and each word that extends it on one side gives an interval again.
+2. All pairs of words are counted that way. The pairs' counts are summed over all shards by a
+   hash; since a phrase isn't more frequent than its pairs, each shard only needs to know which
+   of its own pairs are frequent overall.
 3. From these the shards extend their intervals to the left and to the right, up to the
    longest phrase, as long as all pairs in it are frequent. Counts by phrase are summed across shards.
 4. Each phrase is scored at its weakest cut, by the share of its parts' occurrences that are
@@ -129,18 +129,18 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """Indexes of all texts by shard and language, with the words of each in the order of their numbers."""
+    """Indexes of all texts, each with its language and its words in the order of their numbers."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers: dict[str, defaultdict[bytes, int]] = {}
         parts: defaultdict[str, list[np.ndarray]] = defaultdict(list)
-        held, shard = 0, TaskContext.get().partitionId() << 32
+        held, shard = 0, count(TaskContext.get().partitionId() << 32)
 
         def finished() -> Iterator[pd.DataFrame]:
             for lang, texts in parts.items():
                 index = build_index(np.concatenate(texts))
                 words = zstandard.compress(b"\n".join(list(numbers[lang])[1:]), 1)
-                row = (shard, lang, words, _packed(index.before), _packed(index.after))
+                row = (next(shard), lang, words, _packed(index.before), _packed(index.after))
                 yield pd.DataFrame([row], columns=["shard", "lang", "words", "before", "after"])
 
         for batch in batches:
@@ -155,7 +155,7 @@ def shards(docs: DataFrame) -> DataFrame:
                     yield from finished()
                     numbers.clear()
                     parts.clear()
-                    held, shard = 0, shard + 1
+                    held = 0
         yield from finished()
 
     limit_batches(docs.sparkSession)
@@ -182,7 +182,7 @@ def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words, index = _read(row)
             pairs = extend(index, single_words(index), left=False)
             keys = _pair_keys(row["lang"], words, pairs.words)
-            yield pd.DataFrame({"shard": row["shard"], "lang": row["lang"], "pair": keys, "count": pairs.size})
+            yield pd.DataFrame({"shard": row["shard"], "pair": keys, "count": pairs.size})
 
 
 def _phrases(shard: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
@@ -215,10 +215,11 @@ def _phrases(shard: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and exact ``count`` of all words, and of phrases found ``least`` times or more."""
     index = stored(shards(docs), "phrase-index")
-    pairs = stored(index.mapInPandas(_pairs, "shard long, lang string, pair long, count long"), "phrase-pairs")
-    frequent = pairs.groupBy("pair").agg(F.sum("count").alias("all")).where(F.col("all") >= least).select("pair")
-    own = pairs.select("shard", "lang", "pair").join(frequent, "pair", "left_semi")
-    counted = index.groupBy("shard", "lang").cogroup(own.groupBy("shard", "lang")).applyInPandas(_phrases, COUNTED)
+    pairs = index.mapInPandas(_pairs, "shard long, pair long, count int")
+    # A pair has one row for each shard at most, however frequent it is.
+    in_all = F.sum("count").over(Window.partitionBy("pair"))
+    frequent = pairs.withColumn("all", in_all).where(F.col("all") >= least).select("shard", "pair")
+    counted = index.groupBy("shard").cogroup(frequent.groupBy("shard")).applyInPandas(_phrases, COUNTED)
     return (
         counted.groupBy("lang", "phrase", "n_words")
         .agg(F.sum("count").alias("count"))
