@@ -39,7 +39,7 @@ LEAST_COUNT = 30
 TOP = 2_000
 # A phrase is dropped if a longer one has at least this percentage of its occurrences.
 NEARLY = 80
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 5_000_000
 # Texts are cut into words in parts of about so many bytes, where a piece ends.
 PART_BYTES = 4_000_000
 
