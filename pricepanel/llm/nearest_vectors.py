@@ -184,7 +184,9 @@ def true_neighbours(placed: DataFrame, ids: np.ndarray, queries: np.ndarray, nei
             rough = asked @ vectors.T
             for place, (query, row) in enumerate(zip(own, rough, strict=True)):
                 found, scores = _best(row, known, vectors, asked[place], neighbours, query)
-                yield pd.DataFrame({"place": place, "vec_id": known[found], "score": scores, "leaves": list(batch["leaves"].iloc[found])})
+                if len(found):
+                    of_leaves = batch["leaves"].iloc[found].tolist()
+                    yield pd.DataFrame({"place": place, "vec_id": known[found], "score": scores, "leaves": of_leaves})
 
     found = placed.select("vec_id", "vector", "leaves").mapInPandas(compare, "place int, vec_id long, score double, leaves array<int>")
     order = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
