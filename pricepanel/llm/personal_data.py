@@ -4,7 +4,7 @@ Patterns find email addresses, internet addresses, card numbers (with their chec
 and international phone numbers. A linear-chain conditional random field then reads the
 words that hold a digit, an at sign or ``name=value``, and those that follow the name of a
 secret, such as ``password: ...``, in runs of neighbouring ones. It adds what the patterns
-don't cover, such as local phone numbers, passwords and access keys. It judges
+don't cover, such as local phone numbers, passwords, access keys and social security numbers. It judges
 words by their shape and context, is trained on a small table of labelled sentences, and
 is decoded by the Viterbi algorithm for many runs at once.
 """
@@ -24,8 +24,11 @@ from pricepanel.llm.common import share_with_workers, table, text_or_empty, writ
 from pricepanel.llm.personal_examples import EXAMPLES
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret")
+KINDS = (*BASE_KINDS, "secret", "identity")
 LABELS = ("other", *(f"{part} {kind}" for kind in KINDS for part in ("first", "next")))
+# Longer runs of words are cut, and so many words are decoded at once.
+RUN_WORDS = 500
+AT_ONCE = 20_000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 Span = tuple[str, int, int]
@@ -73,7 +76,7 @@ def base_spans(text: str) -> list[Span]:
     """What the exact patterns find, by start and then by kind."""
     found = list(_emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m.group().split("."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = _digits(m.group())
@@ -141,16 +144,15 @@ def _named_secrets(text: str) -> set[tuple[int, int]]:
     return found
 
 
-def runs(text: str) -> list[Run]:
-    """The runs of telling words in a text, with at most one space between neighbours."""
+def runs(text: str) -> Iterator[Run]:
+    """The runs of telling words in a text, with at most one space between neighbours and ``RUN_WORDS`` words."""
     groups: list[list[tuple[int, int]]] = []
     named = _named_secrets(text)
     for start, end in sorted(named.union(m.span() for m in TELLING.finditer(text))):
-        if groups and start - groups[-1][-1][1] == 1 and text[start - 1] == " ":
+        if groups and len(groups[-1]) < RUN_WORDS and start - groups[-1][-1][1] == 1 and text[start - 1] == " ":
             groups[-1].append((start, end))
         else:
             groups.append([(start, end)])
-    found = []
     for words in groups:
         before = text[max(0, words[0][0] - 60) : words[0][0]].split()[-2:]
         texts = [text[a:b] for a, b in words]
@@ -166,8 +168,7 @@ def runs(text: str) -> list[Run]:
             )
             for k, word in enumerate(texts)
         ]
-        found.append(Run(words, features))
-    return found
+        yield Run(words, features)
 
 
 class FieldModel(NamedTuple):
@@ -198,7 +199,7 @@ def _labelled(marked: str) -> tuple[list[Run], list[list[int]]]:
         at = m.end()
     text += marked[at:]
     labels = []
-    found = runs(text)
+    found = list(runs(text))
     for run in found:
         of_run, inside = [], None
         for a, b in run.words:
@@ -248,7 +249,7 @@ def train(examples: Sequence[str] = EXAMPLES, steps: int = 300, rate: float = 0.
     return FieldModel(names, np.vstack([emission, np.zeros(kinds)]), transition)
 
 
-def best_labels(model: FieldModel, found: Sequence[Run], cells: int = 50_000) -> list[np.ndarray]:
+def best_labels(model: FieldModel, found: Sequence[Run], cells: int = AT_ONCE) -> list[np.ndarray]:
     """The likeliest labels of each run; runs of like length are decoded together."""
     labels: list[np.ndarray] = [np.zeros(0, dtype=int)] * len(found)
     order = sorted(range(len(found)), key=lambda k: len(found[k].words), reverse=True)
@@ -298,15 +299,24 @@ def _added_spans(text: str, run: Run, labels: np.ndarray, base: list[Span]) -> I
 def find_spans(model: FieldModel, texts: Sequence[str]) -> list[tuple[list[Span], list[Span]]]:
     """Per text the spans found by patterns, and all spans."""
     base = [base_spans(text) for text in texts]
-    owners, found = [], []
-    for k, text in enumerate(texts):
-        of_text = runs(text)
-        owners += [k] * len(of_text)
-        found += of_text
     every = [list(spans) for spans in base]
-    for k, run, labels in zip(owners, found, best_labels(model, found), strict=True):
-        if labels.any():
-            every[k] += _added_spans(texts[k], run, labels, base[k])
+    waiting: list[tuple[int, Run]] = []
+
+    def decode() -> None:
+        for (k, run), labels in zip(waiting, best_labels(model, [run for _, run in waiting]), strict=True):
+            if labels.any():
+                every[k] += _added_spans(texts[k], run, labels, base[k])
+        waiting.clear()
+
+    held = 0
+    for k, text in enumerate(texts):
+        for run in runs(text):
+            waiting.append((k, run))
+            held += len(run.words)
+            if held >= AT_ONCE:
+                decode()
+                held = 0
+    decode()
     return [(b, sorted(e, key=lambda s: (s[1], KINDS.index(s[0])))) for b, e in zip(base, every, strict=True)]
 
 

@@ -140,7 +140,9 @@ def judge(
             "doc_id", "text", "of.*"
         )
 
-    sample = stored(measured(docs.limit(sample_documents)).where(~base_failed()), "rule-sample")
+    # A share of each partition, so that no task gets rows of all of them.
+    share = min(1.0, sample_documents / max(1, docs.count()))
+    sample = stored(measured(docs.sample(share, seed=1)).where(~base_failed()), "rule-sample")
     order = cascade_order(sample, rejects())
     return measured(docs).select(
         "doc_id",

@@ -169,7 +169,7 @@ def _counts(s: Column) -> Column:
     return F.struct(
         F.size(places).cast("double").alias("n"),
         F.length(s["alphabet"]).cast("double").alias("k"),
-        _sum(F.transform(times, lambda c: (c * c).cast("double"))).alias("squares"),
+        _sum(F.transform(times, lambda c: F.pow(c, 2))).alias("squares"),
         F.size(F.filter(places, lambda p: p >= half)).cast("double").alias("upper"),
         F.size(F.filter(neighbours, lambda x: (x["a"] >= half) != (x["b"] >= half))).cast("double").alias("changes"),
         _sum(F.transform(neighbours, lambda x: (x["a"] - middle) * (x["b"] - middle))).alias("along"),

@@ -5,12 +5,14 @@ All addresses, numbers and passwords here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import re
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricepanel.llm.personal_data import base_spans, find_spans, mask_personal_data, train
+from pricepanel.llm.personal_data import base_spans, document_personal_data, find_spans, mask_personal_data, train
 from tests.llm.samples import documents
 
 PATTERNS = {
@@ -61,3 +63,32 @@ def test_secrets_without_digits_are_found():
     texts += ["open it with pwd:correcthorse", "see width=full color=red", "forgot the password of my account"]
     found = [[(kind, text[a:b]) for kind, a, b in spans] for text, (_, spans) in zip(texts, find_spans(train(), texts), strict=True)]
     assert found == [[("secret", "correcthorse")]] * 4 + [[], []]
+
+
+def test_sentences_about_passwords_and_numbers():
+    texts = ["my password is hunter2", "my ssn is 078-05-1120", "PIN 4821", "the password is wrong", "page 12 of 340"]
+    found = [[(kind, text[a:b]) for kind, a, b in spans] for text, (_, spans) in zip(texts, find_spans(train(), texts), strict=True)]
+    assert found == [[("secret", "hunter2")], [("identity", "078-05-1120")], [("secret", "4821")], [], []]
+
+
+def test_long_numbers_and_long_runs_of_numbers():
+    assert base_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert base_spans("9" * 5000 + ".1.1.1") == []
+    text = " ".join(str(k * 7919 % 10007) for k in range(50_000))
+    tracemalloc.start()
+    find_spans(train(), [text + " password=5f0c9b7e21aa34d6e8"])
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+
+
+def test_report_equals_plain_expressions(spark, tmp_path):
+    texts = ["write to a.b@c.example.org, 10.0.0.7 or +1 (212) 555-0147", "card 4111 1111 1111 1111 and 10.0.0.300", None, "nothing"]
+    documents(spark, [(k, text, "a") for k, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in document_personal_data(spark, str(tmp_path)).collect():
+        text = texts[row.doc_id] or ""
+        spans = [(a, kind, b) for kind in PATTERNS for a, b in plain(kind, text)]
+        spans += [(m.start(), "card", m.end()) for m in re.finditer(r"4111 1111 1111 1111", text)]
+        written = ",".join(f"{kind}:{a}:{b}" for a, kind, b in sorted(spans))
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert set(filter(None, written.split(","))) <= set(row.spans.split(","))
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(s[1] == k for s in spans) for k in ("email", "ip", "card", "phone"))
