@@ -1,6 +1,7 @@
 """Analytic transformations: lazy ``DataFrame -> DataFrame`` functions."""
 
 from pricepanel.operators.audit import (
+    bar_version_history,
     batch_reconciliation,
     daily_run_gaps,
     feed_quality_report,
@@ -8,6 +9,8 @@ from pricepanel.operators.audit import (
     load_ledger,
     restatement_audit,
 )
+from pricepanel.operators.backtest import crossover_backtest
+from pricepanel.operators.correlation_tree import correlation_tree
 from pricepanel.operators.cross_asset import asset_comparison, gold_silver_ratio, rolling_drawdown, sector_rotation
 from pricepanel.operators.features import (
     daily_returns,
@@ -28,6 +31,7 @@ from pricepanel.operators.ingest import (
     dedup_latest,
     history_window,
     latest_bar_per_symbol,
+    latest_bars_as_of,
     latest_session_date,
     normalize_utc,
     quarantine,
@@ -36,8 +40,10 @@ from pricepanel.operators.ingest import (
     universe_coverage,
     valid_feed,
 )
+from pricepanel.operators.intake import take_in_responses, unanswered_symbols
 from pricepanel.operators.lookups import (
     compare_tickers,
+    lookup_demand,
     lookup_request_answers,
     split_symbol_list,
     summary_rate_limit_audit,
@@ -88,6 +94,7 @@ from pricepanel.operators.risk import (
     return_to_risk_ratio,
     risk_by_asset_class,
     rolling_volatility_30d,
+    tail_risk,
 )
 from pricepanel.operators.screens import (
     lead_lag,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.operators.dates import utc_date
 from pricepanel.operators.ingest import invalid_reason, valid_feed, with_validation
 
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -138,12 +139,6 @@ def feed_quality_report(feed: DataFrame, restatements: DataFrame) -> DataFrame:
     )
 
 
-def utc_date(ts) -> F.Column:
-    """UTC calendar date of an instant, whatever the session time zone."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
-
-
 def late_arrival_profile(feed: DataFrame, landing_batches: DataFrame, late_days: int = 7) -> DataFrame:
     """Per landing kind: rows, rows landed more than ``late_days`` days after their session, and the maximum delay.
 
@@ -187,3 +182,28 @@ def load_ledger(feed: DataFrame) -> DataFrame:
         F.count_if(known & (F.col("bar") == F.col("before"))).alias("unchanged_keys"),
     )
     return batches.withColumn("table_rows", F.sum("inserted_keys").over(Window.orderBy("batch_seq")))
+
+
+def bar_version_history(feed: DataFrame, landing: DataFrame) -> DataFrame:
+    """Every version of every bar with the batches and times between which it was the current one.
+
+    A version begins with a key's first batch and wherever a price or the volume differs from
+    the batch before; repeated rows change nothing. The versions whose ``first_batch_seq`` is at
+    most B and whose ``next_batch_seq`` is null or above B are the raw table as of batch B.
+    """
+    values = ["open", "high", "low", "close", "volume"]
+    key = Window.partitionBy("ticker", "bar_time").orderBy("batch_seq")
+    rows = valid_feed(feed).select("ticker", "bar_time", "batch_seq", F.struct(*values).alias("_bar"))
+    begins = ~F.lag("_bar").over(key).eqNullSafe(F.col("_bar"))
+    begun = rows.withColumn("_begins", begins).filter("_begins").drop("_begins")
+    dated = begun.join(landing.select("batch_seq", "landed_at"), "batch_seq", "left")
+    return dated.select(
+        "ticker",
+        "bar_time",
+        F.row_number().over(key).cast("bigint").alias("version"),
+        *[F.col(f"_bar.{v}").alias(v) for v in values],
+        F.col("batch_seq").alias("first_batch_seq"),
+        F.lead("batch_seq").over(key).alias("next_batch_seq"),
+        F.col("landed_at").alias("known_from"),
+        F.lead("landed_at").over(key).alias("known_until"),
+    )

@@ -22,3 +22,9 @@ def as_of_column(as_of=None) -> Column:
 def utc_midnight(day: Column) -> Column:
     """The instant 00:00 UTC of a date, whatever the session time zone."""
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(86_400_000_000))
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions import asset_class_of, session_date, strip_unicode_space
-from pricepanel.operators.dates import as_of_column, utc_midnight
+from pricepanel.operators.dates import as_of_column, utc_date, utc_midnight
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 RAW_COLUMNS = ["ticker", "asset_class", "bar_time", "open", "high", "low", "close", "volume", "batch_seq"]
@@ -146,3 +146,22 @@ def latest_bar_per_symbol(raw: DataFrame, universe_df: DataFrame, as_of=None) ->
         F.max("bar_time").alias("bar_time"), *[F.max_by(v, "bar_time").alias(v) for v in values]
     )
     return latest.select(*RAW_COLUMNS)
+
+
+def latest_bars_as_of(raw: DataFrame, universe_df: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """Each configured symbol's newest raw bar as of many run dates, in one pass over the bars.
+
+    A bar is the newest one from its own UTC date up to the day before the date of the symbol's
+    next bar. Those days are matched with ``run_dates`` (column ``as_of_date``), which has one row
+    for a calendar day at most. The result has the raw columns and ``as_of_date``.
+    """
+    first, last = run_dates.agg(F.min("as_of_date")).scalar(), run_dates.agg(F.max("as_of_date")).scalar()
+    configured = raw.join(universe_df.select("ticker"), "ticker", "left_semi")
+    next_day = F.lead(utc_date("bar_time")).over(Window.partitionBy("ticker").orderBy("bar_time"))
+    spans = configured.select(
+        *RAW_COLUMNS,
+        F.greatest(utc_date("bar_time"), first).alias("_from"),
+        F.least(F.date_sub(next_day, 1), last).alias("_to"),
+    )
+    days = spans.filter(F.col("_from") <= F.col("_to")).withColumn("as_of_date", F.explode(F.sequence("_from", "_to")))
+    return days.join(F.broadcast(run_dates.select("as_of_date")), "as_of_date").select("as_of_date", *RAW_COLUMNS)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from pricepanel import operators as op
 from pricepanel import streaming
-from pricepanel.operators.audit import utc_date
 from pricepanel.operators.comoments import block_count
+from pricepanel.operators.dates import utc_date
 from pricepanel.operators.ingest import RAW_COLUMNS
 from pricepanel.plans import storage
 from pricepanel.plans.marts import materialize_marts as _materialize
@@ -74,8 +74,13 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.running_drawdown(bars(spark, data_dir))
 
 
-def lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent drawdown of each close from its 365-bar high; the table the lookups read."""
+def lookup_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Percent drawdown of each close from its 365-bar high; the table the lookups read.
+
+    With a ``store`` it is the table that ``streaming_rolling_drawdown`` keeps there.
+    """
+    if store:
+        return streaming.current_rolling_drawdown(spark, f"{store}/drawdown")
     return op.rolling_drawdown(peaks(spark, data_dir))
 
 
@@ -145,6 +150,12 @@ def late_arrival_profile(spark, data_dir):
     return op.late_arrival_profile(feed(spark, data_dir), landing)
 
 
+def bar_version_history(spark, data_dir):
+    """Every version of every bar, with the batches and times between which it was the current one."""
+    landing = read_landing_batches(spark, table_path(data_dir, "landing_batches"))
+    return op.bar_version_history(feed(spark, data_dir), landing)
+
+
 # -- shared features ----------------------------------------------------------
 
 
@@ -403,6 +414,16 @@ def rolling_volatility_30d(spark, data_dir):
     return op.rolling_volatility_30d(features(spark, data_dir))
 
 
+def tail_risk(spark, data_dir):
+    """Historical value at risk and expected shortfall per symbol and per class basket."""
+    return op.tail_risk(returns(spark, data_dir))
+
+
+def crossover_backtest(spark, data_dir):
+    """What trading each symbol on golden and death crosses earned, against holding it."""
+    return op.crossover_backtest(features(spark, data_dir))
+
+
 # -- portfolio ----------------------------------------------------------------
 
 
@@ -431,6 +452,11 @@ def inverse_pairs(spark, data_dir):
     return op.inverse_pairs(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
 
 
+def correlation_tree(spark, data_dir):
+    """The strongest pair correlations that connect all symbols without a ring."""
+    return op.correlation_tree(op.pair_correlations(returns(spark, data_dir), blocks=symbol_blocks(spark, data_dir)))
+
+
 def crypto_selloff_reaction(spark, data_dir):
     """On dates when the trigger class's mean return is below ``threshold``, every other class's mean."""
     return op.crypto_selloff_reaction(returns(spark, data_dir))
@@ -497,9 +523,11 @@ DEFAULT_COMPARE_TEXT = " gc=f, Si=F ,hg=f,,GC=F "
 DEFAULT_SNAPSHOT_SYMBOL = "GC=F"
 
 
-def compare_tickers(spark, data_dir, symbols: str = DEFAULT_COMPARE_TEXT, per_symbol: bool = False):
+def compare_tickers(
+    spark, data_dir, symbols: str = DEFAULT_COMPARE_TEXT, per_symbol: bool = False, store: str | None = None
+):
     """Newest drawdown rows for a typed list of symbols."""
-    return op.compare_tickers(lookup_table(spark, data_dir), symbols, per_symbol)
+    return op.compare_tickers(lookup_table(spark, data_dir, store), symbols, per_symbol)
 
 
 def ticker_history(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL, days: int = 90):
@@ -508,11 +536,16 @@ def ticker_history(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL, days:
     return op.ticker_history(lookup_table(spark, data_dir), symbol, start=since)
 
 
-def ticker_snapshot(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL):
+def ticker_snapshot(spark, data_dir, symbol: str = DEFAULT_SNAPSHOT_SYMBOL, store: str | None = None):
     """The newest drawdown row of one symbol, matched exactly; no row for an unknown symbol."""
-    return op.ticker_snapshot(lookup_table(spark, data_dir), symbol)
+    return op.ticker_snapshot(lookup_table(spark, data_dir, store), symbol)
 
 
+def lookup_demand(spark, data_dir):
+    """Requests, callers and latest request per requested symbol, and whether it has bars or is configured."""
+    requests = read_api_requests(spark, table_path(data_dir, "api_requests"))
+    return op.lookup_demand(requests, configured_universe(spark, data_dir), op.valid_feed(feed(spark, data_dir)))
+
 
 def lookup_request_answers(spark, data_dir):
     """Answer every logged compare and summary request in one batch."""
@@ -587,6 +620,29 @@ def daily_increment(spark, data_dir, store: str | None = None, as_of: dt.date |
     return landed.select(*RAW_COLUMNS)
 
 
+def missed_run_catch_up(spark, data_dir, store: str | None = None):
+    """Load what each missed daily run would have loaded into the raw table in ``store``.
+
+    Every run date that ``daily_run_gaps`` reports gets a batch folder of its own. Returns the rows with
+    their run dates. Without gaps nothing is written.
+    """
+    out = store or run_folder(spark, "missed-runs")
+    rows = op.latest_bars_as_of(
+        raw(spark, data_dir), configured_universe(spark, data_dir), daily_run_gaps(spark, data_dir).select("as_of_date")
+    )
+    path = run_landing(out, "catch-up")
+    rows.write.partitionBy("as_of_date").parquet(path)
+    landed = spark.read.schema(rows.schema).parquet(path).select("as_of_date", *RAW_COLUMNS)
+    storage.upsert_raw(landed.select(*RAW_COLUMNS), f"{out}/raw", f"{out}/staging")
+    return landed
+
+
+def take_in_responses(responses: DataFrame, universe_df: DataFrame, out: str) -> DataFrame:
+    """The provider's responses as one feed; configured symbols without any bar are reported in ``out``/unanswered."""
+    op.unanswered_symbols(responses, universe_df).write.mode("overwrite").parquet(f"{out}/unanswered")
+    return op.take_in_responses(responses, universe_df)
+
+
 def load_ledger(spark, data_dir, store: str | None = None):
     """Load batches not yet seen into the raw table in ``store``; return what each batch changed.
 
@@ -631,6 +687,16 @@ def streaming_latest_close(spark, data_dir):
     return streaming.current_latest_close(spark, f"{out}/result")
 
 
+def streaming_rolling_drawdown(spark, data_dir, store: str | None = None):
+    """Stream every batch not yet seen and keep the lookups' drawdown table in ``store`` current; return it."""
+    out = store or run_folder(spark, "streaming-rolling-drawdown")
+    storage.land_new_batches(feed(spark, data_dir), f"{out}/landing")
+    streaming.streaming_rolling_drawdown(
+        spark, f"{out}/landing", f"{out}/raw", f"{out}/drawdown", f"{out}/checkpoint", f"{out}/work"
+    )
+    return streaming.current_rolling_drawdown(spark, f"{out}/drawdown")
+
+
 def materialize_marts(spark, data_dir):
     """Rebuild every analytic mart as a stored table; return the manifest of row counts."""
     out = run_folder(spark, "marts")

@@ -7,12 +7,15 @@ from pricepanel.streaming.derived import (
     streaming_latest_close,
     streaming_market_daily,
 )
+from pricepanel.streaming.drawdown import current_rolling_drawdown, streaming_rolling_drawdown
 
 __all__ = [
     "current_latest_close",
     "current_market_daily",
+    "current_rolling_drawdown",
     "incremental_refresh",
     "landing_stream",
     "streaming_latest_close",
     "streaming_market_daily",
+    "streaming_rolling_drawdown",
 ]
