@@ -160,13 +160,20 @@ def late_arrival_profile(feed: DataFrame, landing_batches: DataFrame, late_days:
     )
 
 
-def load_ledger(feed: DataFrame) -> DataFrame:
+def load_ledger(feed: DataFrame, after: int | None = None, rows_before: int = 0) -> DataFrame:
     """What each landed batch does to the raw table when batches are applied in order.
 
     A valid key is inserted by the lowest batch that holds it; a later batch changes it or repeats
     its latest values. ``table_rows`` is the table's size after the batch. The last window has one
     row per batch, however large the batches are.
+
+    To continue a ledger, give its last batch as ``after`` and its last ``table_rows`` as ``rows_before``.
+    Of the batches up to ``after``, only the keys that later ones hold are read again.
     """
+    if after is not None:
+        later = feed.filter(F.col("batch_seq") > after)
+        earlier_rows = feed.filter(F.col("batch_seq") <= after)
+        feed = later.unionByName(earlier_rows.join(later.select("ticker", "bar_time"), ["ticker", "bar_time"], "left_semi"))
     versions = with_validation(feed).select(
         "batch_seq",
         "ticker",
@@ -181,7 +188,9 @@ def load_ledger(feed: DataFrame) -> DataFrame:
         F.count_if(known & (F.col("bar") != F.col("before"))).alias("changed_keys"),
         F.count_if(known & (F.col("bar") == F.col("before"))).alias("unchanged_keys"),
     )
-    return batches.withColumn("table_rows", F.sum("inserted_keys").over(Window.orderBy("batch_seq")))
+    if after is not None:
+        batches = batches.filter(F.col("batch_seq") > after)
+    return batches.withColumn("table_rows", F.sum("inserted_keys").over(Window.orderBy("batch_seq")) + rows_before)
 
 
 def bar_version_history(feed: DataFrame, landing: DataFrame) -> DataFrame:

@@ -650,8 +650,8 @@ def load_ledger(spark, data_dir, store: str | None = None):
     """
     out = store or run_folder(spark, "load-ledger")
     refresh_store(spark, data_dir, out)
-    op.load_ledger(storage.read_landing(spark, f"{out}/landing")).write.mode("overwrite").parquet(f"{out}/ledger")
-    return spark.read.parquet(f"{out}/ledger")
+    storage.continue_ledger(storage.read_landing(spark, f"{out}/landing"), f"{out}/ledger")
+    return storage.read_ledger(spark, f"{out}/ledger")
 
 
 def land_batches(spark, data_dir):
@@ -670,7 +670,7 @@ def incremental_refresh(spark, data_dir, store: str | None = None):
 def streaming_market_daily(spark, data_dir):
     """Stream every landed batch and keep the per-date market summary current; return it."""
     out = run_folder(spark, "streaming-market-daily")
-    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+    storage.land_new_batches(feed(spark, data_dir), f"{out}/landing")
     streaming.streaming_market_daily(
         spark, f"{out}/landing", f"{out}/raw", f"{out}/result", f"{out}/checkpoint", f"{out}/work"
     )
@@ -680,7 +680,7 @@ def streaming_market_daily(spark, data_dir):
 def streaming_latest_close(spark, data_dir):
     """Stream every landed batch and keep each symbol's latest close current; return it."""
     out = run_folder(spark, "streaming-latest-close")
-    storage.land_batches(feed(spark, data_dir), f"{out}/landing")
+    storage.land_new_batches(feed(spark, data_dir), f"{out}/landing")
     streaming.streaming_latest_close(
         spark, f"{out}/landing", f"{out}/raw", f"{out}/result", f"{out}/checkpoint", f"{out}/work"
     )

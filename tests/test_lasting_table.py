@@ -31,23 +31,50 @@ class Stop(Exception):
     pass
 
 
-def test_a_stop_during_the_swap_is_made_good_by_the_next_run(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("write", ["upsert", "replace"])
+def test_a_stop_before_publishing_leaves_the_table_whole(spark, scratch, monkeypatch, write):
     feed, table, work = feed_rows(spark, ROWS), os.path.join(scratch, "raw"), os.path.join(scratch, "work")
-    storage.upsert_feed(feed.filter("batch_seq = 1"), table, work)
+    first = feed.filter("batch_seq = 1")
+    storage.upsert_feed(first, table, work)
+    again = {"upsert": lambda: storage.upsert_feed(feed, table, work), "replace": lambda: storage.load_raw(feed, table)}[write]
 
-    def stopped(spark, merge, table_path):
-        # What a stop between removing an old month and moving the new one in leaves behind.
-        month = os.path.join(table_path, "bar_month=2024-02-01")
-        os.rename(month, os.path.join(scratch, "lost-month"))
+    def stopped(*_):
+        raise Stop
+
+    for step in ("_publish", "_write_version", "_rename"):
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, step, stopped)
+            with pytest.raises(Stop):
+                again()
+        assert rows_of(storage.read_raw_table(spark, table)) == rows_of(op.raw_bars(first))
+    again()
+    assert rows_of(storage.read_raw_table(spark, table)) == rows_of(op.raw_bars(feed))
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_written(spark, scratch):
+    feed, table = feed_rows(spark, ROWS), os.path.join(scratch, "raw")
+    storage.load_raw(feed.filter("batch_seq = 1"), table)
+    before = storage.read_raw_table(spark, table)
+    storage.upsert_feed(feed, table, os.path.join(scratch, "work"))
+    storage.load_raw(feed, table)
+    assert rows_of(before) == rows_of(op.raw_bars(feed.filter("batch_seq = 1")))
+
+
+def test_landing_after_a_stop_holds_every_batch_once(spark, scratch, monkeypatch):
+    feed, landing = feed_rows(spark, ROWS), os.path.join(scratch, "landing")
+    storage.land_new_batches(feed.filter("batch_seq = 1"), landing)
+
+    def stopped(*_):
         raise Stop
 
     with monkeypatch.context() as patch:
-        patch.setattr(storage, "_swap_in", stopped)
+        patch.setattr(storage, "_rename", stopped)
         with pytest.raises(Stop):
-            storage.upsert_feed(feed.filter("batch_seq = 2"), table, work)
-    spark.catalog.refreshByPath(table)
-    storage.finish_merges(spark, table)
-    assert rows_of(storage.read_raw_table(spark, table)) == rows_of(op.raw_bars(feed))
+            storage.land_new_batches(feed, landing)
+    assert storage.read_landing(spark, landing).count() == 2
+    storage.land_new_batches(feed, landing)
+    storage.land_new_batches(feed, landing)
+    assert rows_of(storage.read_landing(spark, landing).select("batch_seq", "ticker")) == rows_of(feed.select("batch_seq", "ticker"))
 
 
 def test_a_first_write_that_stopped_does_not_block_the_next_run(spark, scratch):
@@ -87,3 +114,13 @@ def test_a_later_daily_run_updates_the_same_table(spark, scratch, sf0001):
 
 def test_ledger_tells_what_each_batch_changed(spark):
     assert rows_of(op.load_ledger(feed_rows(spark, ROWS + ROWS[:1]))) == [(1, 2, 0, 0, 2), (2, 1, 1, 1, 3), (3, 0, 0, 0, 3)]
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 1, 2), (2, 3, 1)])
+def test_a_continued_ledger_equals_one_made_at_once(spark, scratch, order):
+    feed, seen = feed_rows(spark, ROWS + ROWS[:1]), []
+    for batch in (*order, order[-1]):
+        seen.append(batch)
+        landed = feed.filter(feed.batch_seq.isin(seen))
+        storage.continue_ledger(landed, os.path.join(scratch, "ledger"))
+        assert rows_of(storage.read_ledger(spark, os.path.join(scratch, "ledger"))) == rows_of(op.load_ledger(landed))
