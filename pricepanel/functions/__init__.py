@@ -11,7 +11,7 @@ from pricepanel.functions.columns import (
     strip_unicode_space,
     week_start_sunday,
 )
-from pricepanel.functions.windows import by_symbol, running, trailing
+from pricepanel.functions.windows import by_symbol, running, trailing, whole
 
 __all__ = [
     "ASSET_CLASS_RULES",
@@ -26,4 +26,5 @@ __all__ = [
     "strip_unicode_space",
     "trailing",
     "week_start_sunday",
+    "whole",
 ]

@@ -9,7 +9,7 @@ from pricepanel.operators.audit import (
     load_ledger,
     restatement_audit,
 )
-from pricepanel.operators.backtest import crossover_backtest
+from pricepanel.operators.backtest import crossover_backtest, momentum_backtest
 from pricepanel.operators.correlation_tree import correlation_tree
 from pricepanel.operators.cross_asset import asset_comparison, gold_silver_ratio, rolling_drawdown, sector_rotation
 from pricepanel.operators.features import (
@@ -40,11 +40,12 @@ from pricepanel.operators.ingest import (
     universe_coverage,
     valid_feed,
 )
-from pricepanel.operators.intake import take_in_responses, unanswered_symbols
+from pricepanel.operators.intake import intraday_bars, take_in_responses, unanswered_symbols
 from pricepanel.operators.lookups import (
     compare_tickers,
     lookup_demand,
     lookup_request_answers,
+    prices_when_asked,
     split_symbol_list,
     summary_rate_limit_audit,
     ticker_history,
@@ -67,6 +68,7 @@ from pricepanel.operators.portfolio import (
 from pricepanel.operators.quality import (
     latest_close,
     missing_days,
+    price_spikes,
     ticker_date_summary,
     tickers_per_asset_class,
     zero_volume_days,

@@ -133,6 +133,11 @@ def batch_reconciliation(spark, data_dir):
     return op.batch_reconciliation(landing, feed(spark, data_dir), raw(spark, data_dir))
 
 
+def intraday_bars(spark, data_dir):
+    """Hourly bars from what refreshes on demand saw of running sessions."""
+    return op.intraday_bars(feed(spark, data_dir), read_landing_batches(spark, table_path(data_dir, "landing_batches")))
+
+
 def daily_run_gaps(spark, data_dir):
     """Run dates between the first and last scheduled daily run with no landed daily batch."""
     return op.daily_run_gaps(read_landing_batches(spark, table_path(data_dir, "landing_batches")))
@@ -255,6 +260,11 @@ def zero_volume_days(spark, data_dir):
     return op.zero_volume_days(bars(spark, data_dir))
 
 
+def price_spikes(spark, data_dir):
+    """Closes that jump far away and come straight back, which are probably data errors."""
+    return op.price_spikes(returns(spark, data_dir))
+
+
 # -- returns ------------------------------------------------------------------
 
 
@@ -424,6 +434,11 @@ def crossover_backtest(spark, data_dir):
     return op.crossover_backtest(features(spark, data_dir))
 
 
+def momentum_backtest(spark, data_dir):
+    """What holding each month's strongest recent performers earned, against holding the whole market."""
+    return op.momentum_backtest(bars(spark, data_dir), max_date=run_date(spark, data_dir))
+
+
 # -- portfolio ----------------------------------------------------------------
 
 
@@ -547,6 +562,13 @@ def lookup_demand(spark, data_dir):
     return op.lookup_demand(requests, configured_universe(spark, data_dir), op.valid_feed(feed(spark, data_dir)))
 
 
+def prices_when_asked(spark, data_dir):
+    """The price held for each requested symbol when the request came, its age, and whether it was corrected later."""
+    requests = read_api_requests(spark, table_path(data_dir, "api_requests"))
+    landing = read_landing_batches(spark, table_path(data_dir, "landing_batches"))
+    return op.prices_when_asked(requests, feed(spark, data_dir), landing, bars(spark, data_dir))
+
+
 def lookup_request_answers(spark, data_dir):
     """Answer every logged compare and summary request in one batch."""
     requests = read_api_requests(spark, table_path(data_dir, "api_requests"))
