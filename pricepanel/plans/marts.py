@@ -1,8 +1,8 @@
 """Materialise every analytic mart as a stored table, with a manifest of row counts.
 
 The features many marts share (staged bars, returns, rolling features,
-drawdowns, peaks, summary, pair correlations, streaks, market summary) are
-written once to the output folder and read back, so each is computed once,
+drawdowns, peaks, summary, pair correlations, streaks, market summary) are marts
+themselves. Each is written once and read back by the others, so it is computed once,
 a lost executor costs a re-read instead of a recomputation, and every mart
 starts from a short plan.
 """
@@ -18,16 +18,22 @@ from pricepanel.operators.common import latest_trade_date
 
 
 class MartInputs:
-    """Shared inputs, each written once under ``<out>/_shared`` and read back."""
+    """Shared inputs, each written once and read back.
 
-    def __init__(self, bars: DataFrame, out_path: str, as_of=None):
+    An input whose mart is among ``chosen`` is that mart's table; others go to ``<out>/_shared``,
+    so that marts nobody asked for keep their last build.
+    """
+
+    def __init__(self, bars: DataFrame, out_path: str, as_of=None, chosen: Iterable[str] = ()):
         self.spark: SparkSession = bars.sparkSession
         self.out = out_path.rstrip("/")
-        self._cache: dict[str, DataFrame] = {"bars": self._store("bars", bars)}
+        self.chosen = set(chosen)
+        self._cache: dict[str, DataFrame] = {}
+        self._cache["staged_prices"] = self._store("staged_prices", bars)
         self.as_of = latest_trade_date(self.bars) if as_of == "latest" else as_of
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.out}/_shared/{name}"
+        path = f"{self.out}/{name}" if name in self.chosen else f"{self.out}/_shared/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -36,33 +42,37 @@ class MartInputs:
             self._cache[name] = self._store(name, build())
         return self._cache[name]
 
+    def is_written(self, mart: str) -> bool:
+        """Whether the mart's table was written as a shared input of this run."""
+        return mart in self.chosen and mart in self._cache
+
     @property
     def bars(self) -> DataFrame:
-        return self._cache["bars"]
+        return self._cache["staged_prices"]
 
     @property
     def returns(self) -> DataFrame:
-        return self._get("returns", lambda: op.daily_returns(self.bars))
+        return self._get("daily_returns", lambda: op.daily_returns(self.bars))
 
     @property
     def features(self) -> DataFrame:
-        return self._get("features", lambda: op.rolling_features(self.returns))
+        return self._get("rolling_features", lambda: op.rolling_features(self.returns))
 
     @property
     def peaks(self) -> DataFrame:
-        return self._get("peaks", lambda: op.rolling_peak_and_base(self.bars))
+        return self._get("rolling_peak_and_base", lambda: op.rolling_peak_and_base(self.bars))
 
     @property
     def drawdown(self) -> DataFrame:
-        return self._get("drawdown", lambda: op.running_drawdown(self.bars))
+        return self._get("running_drawdown", lambda: op.running_drawdown(self.bars))
 
     @property
     def summary(self) -> DataFrame:
-        return self._get("summary", lambda: op.ticker_summary(self.bars))
+        return self._get("ticker_summary", lambda: op.ticker_summary(self.bars))
 
     @property
     def pairs(self) -> DataFrame:
-        return self._get("pairs", lambda: op.pair_correlations(self.returns))
+        return self._get("pair_correlations", lambda: op.pair_correlations(self.returns))
 
     @property
     def streaks(self) -> DataFrame:
@@ -70,11 +80,11 @@ class MartInputs:
 
     @property
     def market(self) -> DataFrame:
-        return self._get("market", lambda: op.market_daily(self.returns))
+        return self._get("market_daily", lambda: op.market_daily(self.returns))
 
     @property
     def gold_silver(self) -> DataFrame:
-        return self._get("gold_silver", lambda: op.gold_silver_daily(self.bars))
+        return self._get("gold_silver_daily", lambda: op.gold_silver_daily(self.bars))
 
 
 # Every analytic mart, by name, built from the shared inputs with default parameters.
@@ -161,11 +171,13 @@ def materialize_marts(bars: DataFrame, out_path: str, names: Iterable[str] | Non
     unknown = [n for n in chosen if n not in MARTS]
     if unknown:
         raise ValueError(f"unknown marts: {unknown}")
-    inputs = MartInputs(bars, out_path, as_of)
+    inputs = MartInputs(bars, out_path, as_of, chosen)
     counts = []
     for name in chosen:
         path = f"{inputs.out}/{name}"
-        MARTS[name](inputs).write.mode("overwrite").parquet(path)
+        mart = MARTS[name](inputs)
+        if not inputs.is_written(name):
+            mart.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         stored.createOrReplaceTempView(name)
         counts.append((name, stored.count()))

@@ -116,6 +116,9 @@ def test_mart_manifest_counts_equal_the_queries(spark, scratch, sf0001):
     for name in names:
         assert manifest[name] == getattr(jobs, name)(spark, sf0001).count(), name
     assert spark.table("streaks").count() == manifest["streaks"]
+    # Shared inputs that are marts are written once, others apart from the marts.
+    assert sorted(os.listdir(os.path.join(scratch, "_shared"))) == ["staged_prices"]
+    assert not os.path.exists(os.path.join(scratch, "staged_prices"))
 
 
 def test_streamed_summary_survives_a_failure_after_the_raw_upsert(spark, scratch, tiny_feed, monkeypatch):
