@@ -51,6 +51,7 @@ from pricepanel.operators.lookups import (
     ticker_history,
     ticker_snapshot,
 )
+from pricepanel.operators.minimum_risk import minimum_risk_portfolio
 from pricepanel.operators.overview import asset_class_overview, symbol_scorecard
 from pricepanel.operators.portfolio import (
     asset_class_index,

@@ -482,6 +482,11 @@ def equal_weight_portfolio(spark, data_dir):
     return op.equal_weight_portfolio(bars(spark, data_dir))
 
 
+def minimum_risk_portfolio(spark, data_dir):
+    """The split of money over all traded symbols whose value fluctuated least over the last 365 days."""
+    return op.minimum_risk_portfolio(returns(spark, data_dir), max_date=run_date(spark, data_dir))
+
+
 def market_breadth(spark, data_dir):
     """Share of bars advancing and declining on each date."""
     return op.market_breadth(op.market_daily(returns(spark, data_dir)))
