@@ -10,12 +10,17 @@
    estimate isn't far too low. Classes so close to the smallest that it is linked to all that
    resemble them are done; the others are compared with each other. Connected, these loose
    links form clusters, outside of which no similar pair is expected.
-4. Clusters are compared inside in blocks of bounded size. Pairs whose estimate could reach
-   the threshold are confirmed by exact intersections. A block returns only the links that
-   hold its groups together, never all pairs.
-5. Confirmed links are connected; each component is named by its smallest document.
-
-Two sets of similarity 0.8 share no key with a probability of 5e-8.
+4. Each class is compared exactly with the one class that it is linked to most closely. The
+   confirmed links form cores. Most clusters of near copies are a single core and done, at a
+   cost that grows with their size.
+5. In the other clusters, whatever is outside the largest core is compared with the whole
+   cluster, in blocks of bounded size. Pairs of different cores whose estimate could reach the
+   threshold are confirmed by exact intersections. A block returns only the links that hold
+   its groups together, never all pairs.
+6. Confirmed links are connected; each component is named by its smallest document.
+
+Two sets of similarity 0.8 share no key with a probability of 5e-8. A link is also lost if its
+estimate is wrong by more than 0.2, which is five standard deviations.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from pricepanel.llm.common import stored, table, text_or_empty
 from pricepanel.llm.components import smallest_reachable
@@ -37,6 +42,8 @@ BITS = 2
 # Estimates of a pair's similarity stray by 0.04 (one standard deviation).
 LOOSE, DOUBTFUL = 0.4, 0.2
 BLOCK = 1_000
+# Shingles in half a block, which bounds blocks of very long texts.
+BLOCK_SHINGLES = 2_000_000
 # Rows of small buckets that one task compares at once, each bucket by itself.
 BUCKET_ROWS = 20_000
 # Shingles hashed at once, which bounds a worker's memory whatever the texts.
@@ -168,7 +175,10 @@ def _parts_that_meet(members: DataFrame, group: str, sizes: DataFrame) -> DataFr
 
 
 def _loose_links(classes: DataFrame, percent: int = 80) -> DataFrame:
-    """Links that connect any two classes of a bucket whose estimate could reach ``percent``."""
+    """Links that connect any two classes of a bucket whose estimate could reach ``percent``.
+
+    Their ``estimate`` is exact for links to a bucket's smallest class and a lower bound for others.
+    """
     # As 1 - estimate is a distance, a class this close to the smallest one has no similar class
     # that isn't linked to the smallest one as well.
     least = percent / 100 - DOUBTFUL
@@ -208,7 +218,7 @@ def _loose_links(classes: DataFrame, percent: int = 80) -> DataFrame:
         blocks.withColumn("task", task).join(bits, "id").select("task", "band_key", "id", "bits")
         .groupBy("task").applyInPandas(compare, "low long, high long")
     )
-    return compared.where(F.col("estimate") >= LOOSE).select("low", "high").union(later)
+    return compared.where(F.col("estimate") >= LOOSE).union(later.withColumn("estimate", F.lit(least)))
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -228,9 +238,47 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def confirmed_links(ids: np.ndarray, bits: np.ndarray, texts: list[str], width: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join all documents of a block which confirmed pairs connect, as few as possible."""
-    near = np.array([(estimated(row, bits) >= percent / 100 - DOUBTFUL).sum() > 1 for row in bits])
+def similar_texts(low: Column, high: Column, width: int, percent: int) -> Column:
+    """Whether the full shingle sets of two texts are similar enough to be linked."""
+
+    @F.pandas_udf(BooleanType())
+    def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        last, first = None, np.zeros(0, dtype=np.uint64)
+        for lows, highs in batches:
+            found = []
+            for text, other in zip(lows, highs, strict=True):
+                if text != last:  # pairs with the same text follow each other
+                    last, first = text, shingle_set(text, width)
+                second = shingle_set(other, width)
+                common = len(np.intersect1d(first, second, assume_unique=True))
+                found.append(100 * common >= percent * (len(first) + len(second) - common))
+            yield pd.Series(found, dtype=bool)
+
+    return of(low, high)
+
+
+def _closest_confirmed(loose: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of each class's loose links the closest one, if the full sets confirm it."""
+    closest = (
+        loose.where(F.col("estimate") >= percent / 100 - DOUBTFUL)
+        .groupBy("high")
+        .agg(F.max_by("low", F.struct("estimate", -F.col("low"))).alias("low"))
+    )
+    # Thousands may be closest to the same class; its text is copied so that they needn't share a task.
+    slices = closest.groupBy("low").agg(F.ceil(F.count("*") / BLOCK).alias("slices"))
+    lows = texts.select(F.col("doc_id").alias("low"), F.col("text").alias("low_text")).join(slices, "low")
+    lows = lows.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices")
+    highs = closest.join(slices, "low").withColumn("slice", F.pmod(F.xxhash64("high"), "slices")).drop("slices")
+    pairs = highs.join(texts.select(F.col("doc_id").alias("high"), "text"), "high").join(lows, ["low", "slice"])
+    return pairs.where(similar_texts(F.col("low_text"), F.col("text"), width, percent)).select("low", "high")
+
+
+def confirmed_links(
+    ids: np.ndarray, cores: np.ndarray, bits: np.ndarray, texts: list[str], width: int, percent: int
+) -> list[tuple[int, int]]:
+    """Links that join all documents of a block which confirmed pairs of different cores connect, as few as possible."""
+    least = percent / 100 - DOUBTFUL
+    near = [((estimated(row, bits) >= least) & (cores != core)).any() for row, core in zip(bits, cores, strict=True)]
     chosen = np.flatnonzero(near)
     if len(chosen) < 2:
         return []
@@ -251,20 +299,60 @@ def confirmed_links(ids: np.ndarray, bits: np.ndarray, texts: list[str], width:
     return links
 
 
-def _confirmed(classes: DataFrame, texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links inside all clusters; a large cluster is compared by pairs of its parts."""
-    members = clusters.select("id", "component").union(clusters.select("component", "component")).distinct()
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
-    blocks = _parts_that_meet(members, "component", sizes)
+def _open_blocks(classes: DataFrame, clusters: DataFrame, cores: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``core`` of clusters with several cores, in blocks ``a`` and ``b`` of bounded size.
+
+    Every two members meet in a block, unless both belong to the cluster's largest core.
+    """
+    members = (
+        clusters.select("id", "component")
+        .union(clusters.select("component", "component"))
+        .distinct()
+        .join(cores.select("id", F.col("component").alias("core")), "id", "left")
+        .withColumn("core", F.coalesce("core", "id"))
+        .join(classes.select("id", "n_shingles"), "id")
+    )
+    sizes = members.groupBy("component", "core").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("held"))
+    largest = F.max(F.struct("n", "held", "core"))
+    sizes = sizes.groupBy("component").agg(
+        largest.alias("main"), (F.sum("n") - largest["n"]).alias("n"), (F.sum("held") - largest["held"]).alias("held")
+    )
+
+    def parts(n: str, held: str) -> Column:
+        return F.greatest(F.ceil(F.col(n) / (BLOCK // 2)), F.ceil(F.col(held) / BLOCK_SHINGLES))
+
+    sizes = sizes.where("n > 0").select(
+        "component", F.col("main.core").alias("main"), parts("main.n", "main.held").alias("inner"), parts("n", "held").alias("outer")
+    )
+    # Parts of the largest core come first. They meet only the parts behind them, which meet all others.
+    inside, spread = F.col("core") == F.col("main"), F.xxhash64("id")
+    part = F.when(inside, F.pmod(spread, "inner")).otherwise(F.col("inner") + F.pmod(spread, "outer"))
+    first = F.when(inside, F.col("inner")).otherwise(0)
+    return (
+        members.join(sizes, "component")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(first, F.col("inner") + F.col("outer") - 1)))
+        .where("part != other")
+        .select("id", "component", "core", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+    )
+
+
+def _confirmed(classes: DataFrame, texts: DataFrame, loose: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links that hold the groups of similar classes together."""
+    clusters = smallest_reachable(loose, "clusters")
+    cores = smallest_reachable(_closest_confirmed(loose, texts, width, percent), "cores")
+    blocks = _open_blocks(classes, clusters, cores)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
         bits = np.array([np.frombuffer(x, np.uint8) for x in block["bits"]])
-        links = confirmed_links(block["id"].to_numpy(), bits, list(block["text"]), width, percent)
+        ids, cores = block["id"].to_numpy(), block["core"].to_numpy()
+        links = confirmed_links(ids, cores, bits, list(block["text"]), width, percent)
         return pd.DataFrame(links, columns=["low", "high"], dtype="int64")
 
     rows = blocks.join(classes.select("id", "bits"), "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
-    return rows.groupBy("component", "a", "b").applyInPandas(compare, "low long, high long")
+    later = rows.groupBy("component", "a", "b").applyInPandas(compare, "low long, high long")
+    return cores.select(F.col("component").alias("low"), F.col("id").alias("high")).union(later)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -282,12 +370,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("same_set")
-        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("bits", "bands"), "doc_id").alias("of"))
+        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("n_shingles", "bits", "bands"), "doc_id").alias("of"))
         .select("id", "same_set", "of.*"),
         "classes",
     )
-    clusters = smallest_reachable(_loose_links(classes, percent), "clusters")
-    links = smallest_reachable(_confirmed(classes, texts, clusters, width, percent), "groups")
+    loose = stored(_loose_links(classes, percent), "loose-links")
+    links = smallest_reachable(_confirmed(classes, texts, loose, width, percent), "groups")
     by_class = classes.join(links, "id", "left").select("same_set", F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.select("doc_id", "n_shingles", "same_set")

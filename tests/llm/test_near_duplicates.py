@@ -51,6 +51,31 @@ def test_a_large_group_is_compared_in_parts(spark, monkeypatch):
     assert {row.component_id for row in found.collect()} == {0}
 
 
+def test_work_in_a_cluster_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    """Copies of one text with small changes are joined by comparing each with one other; no pairs are left to compare."""
+    blocks, made = [], near_duplicates._open_blocks
+    monkeypatch.setattr(near_duplicates, "_open_blocks", lambda *tables: blocks.append(made(*tables)) or blocks[-1])
+    words = invented_words(8, 400)
+    texts = {i: " ".join([*words[: 2 * i], f"only{i}", *words[2 * i :]]) for i in range(150)}
+    found = near_duplicate_groups(documents(spark, [(i, text, "a") for i, text in texts.items()])).collect()
+    assert {row.component_id for row in found} == {0}
+    assert blocks[0].count() == 0
+
+
+@pytest.mark.parametrize(("block", "shingles_at_once"), [(6, 2_000_000), (1000, 300)])
+def test_texts_outside_the_largest_core_meet_all_others(spark, monkeypatch, block, shingles_at_once):
+    """Chains of texts whose ends don't resemble each other, in blocks of few texts or few shingles."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles_at_once)
+    texts = {}
+    for family in range(3):
+        words = invented_words(70 + family, 330)
+        order = np.random.default_rng(family).permutation(24)
+        texts |= {100 * family + int(k): " ".join(words[9 * at : 9 * at + 100]) for at, k in enumerate(order)}
+    found = near_duplicate_groups(documents(spark, [(i, text, "a") for i, text in texts.items()]), width=4).collect()
+    assert {row.doc_id: row.component_id for row in found} == groups_by_pairs(texts, 4)
+
+
 def test_near_copies_among_documents_of_common_lines(spark):
     lines = [invented_words(k, 8) for k in range(100)]
     random = np.random.default_rng(3)
