@@ -299,16 +299,13 @@ def confirmed_links(
     return links
 
 
-def _open_blocks(classes: DataFrame, clusters: DataFrame, cores: DataFrame) -> DataFrame:
+def _open_blocks(classes: DataFrame, members: DataFrame, cores: DataFrame) -> DataFrame:
     """``id``, ``component`` and ``core`` of clusters with several cores, in blocks ``a`` and ``b`` of bounded size.
 
     Every two members meet in a block, unless both belong to the cluster's largest core.
     """
     members = (
-        clusters.select("id", "component")
-        .union(clusters.select("component", "component"))
-        .distinct()
-        .join(cores.select("id", F.col("component").alias("core")), "id", "left")
+        members.join(cores.select("id", F.col("component").alias("core")), "id", "left")
         .withColumn("core", F.coalesce("core", "id"))
         .join(classes.select("id", "n_shingles"), "id")
     )
@@ -340,8 +337,11 @@ def _open_blocks(classes: DataFrame, clusters: DataFrame, cores: DataFrame) -> D
 def _confirmed(classes: DataFrame, texts: DataFrame, loose: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links that hold the groups of similar classes together."""
     clusters = smallest_reachable(loose, "clusters")
+    members = clusters.union(clusters.select("component", "component")).distinct()
+    # Most documents are in no cluster, so the texts of the others are picked out once for both comparisons.
+    texts = stored(texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "clustered-texts")
     cores = smallest_reachable(_closest_confirmed(loose, texts, width, percent), "cores")
-    blocks = _open_blocks(classes, clusters, cores)
+    blocks = _open_blocks(classes, members, cores)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
