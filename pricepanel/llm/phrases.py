@@ -26,6 +26,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -40,6 +42,8 @@ TOP = 2_000
 # A phrase is dropped if a longer one has at least this percentage of its occurrences.
 NEARLY = 80
 SHARD_WORDS = 5_000_000
+# Occurrences of phrases that are extended at once.
+PLACES_AT_ONCE = 500_000
 # Texts are cut into words in parts of about so many bytes, where a piece ends.
 PART_BYTES = 4_000_000
 
@@ -48,6 +52,7 @@ END = b"\xff"
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 SHARD = "shard long, lang string, words binary, before binary, after binary"
 COUNTED = "lang string, phrase string, n_words int, count long"
+PHRASE_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("count", pa.int64())])
 
 
 def words_of(text: str) -> Iterator[list[bytes]]:
@@ -98,26 +103,35 @@ def single_words(index: Index) -> Phrases:
 
 
 def extend(index: Index, phrases: Phrases, left: bool) -> Phrases:
-    """All phrases that one more word before (``left``) or after each phrase gives."""
+    """All phrases that one more word before (``left``) or after each phrase gives.
+
+    Phrases are taken in parts with a bounded number of occurrences, so that a shard needs little more
+    memory than its index and the result.
+    """
     near, far = phrases.start if left else phrases.start[::-1]
     symbols = index.before if left else index.after
-    ends = np.cumsum(phrases.size)
-    owner = np.repeat(np.arange(len(phrases.size)), phrases.size)
-    rows = np.arange(len(owner)) + np.repeat(near - (ends - phrases.size), phrases.size)
     width = int(symbols.max(initial=0)) + 1
-    keys, first, size = np.unique(owner * width + symbols[rows], return_index=True, return_counts=True)
-    owner, word = keys // width, keys % width
     # In the sorted order of this side, the new phrases follow the earlier places with the same word.
-    moved = np.empty(len(symbols), dtype=np.int64)
-    moved[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
-    # On the other side they divide the phrase's interval, in the order of their words.
-    inside = np.cumsum(size) - size - (ends - phrases.size)[owner]
-    starts = moved[rows[first]], far[owner] + inside
-    real = word > 0
-    words = [word[real, None], phrases.words[owner[real]]]
-    return Phrases(
-        np.hstack(words if left else words[::-1]), tuple(s[real] for s in (starts if left else starts[::-1])), size[real]
-    )
+    moved = np.empty(len(symbols), dtype=np.int32)
+    moved[np.argsort(symbols, kind="stable")] = np.arange(len(symbols), dtype=np.int32)
+    part = np.cumsum(phrases.size) // PLACES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    found = []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        held = phrases.size[a:b]
+        ends = np.cumsum(held)
+        owner = np.repeat(np.arange(b - a), held)
+        rows = np.arange(len(owner)) + np.repeat(near[a:b] - (ends - held), held)
+        keys, first, size = np.unique(owner * width + symbols[rows], return_index=True, return_counts=True)
+        owner, word = keys // width, keys % width
+        # On the other side they divide the phrase's interval, in the order of their words.
+        inside = np.cumsum(size) - size - (ends - held)[owner]
+        starts = moved[rows[first]], far[a:b][owner] + inside
+        real = word > 0
+        found.append([x[real].astype(np.int32) for x in (owner + a, word, *starts, size)])
+    owner, word, *starts, size = (np.concatenate(x) for x in zip(*found, strict=True))
+    words = [word[:, None], phrases.words[owner]]
+    return Phrases(np.hstack(words if left else words[::-1]), tuple(starts if left else starts[::-1]), size)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -125,7 +139,7 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int32).astype(np.int64)
+    return np.frombuffer(zstandard.decompress(data), np.int32)
 
 
 def shards(docs: DataFrame) -> DataFrame:
@@ -185,31 +199,43 @@ def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"shard": row["shard"], "pair": keys, "count": pairs.size})
 
 
-def _phrases(shard: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-    """Counts of single words, and of the phrases whose pairs are all frequent."""
+def _joined(pairs: np.ndarray, width: int) -> np.ndarray:
+    """Pairs of word numbers below ``width`` as single numbers."""
+    return pairs[:, 0].astype(np.int64) * width + pairs[:, 1]
+
+
+def _phrases(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+    """Counts of single words, and of the phrases whose pairs are all frequent.
+
+    A shard has millions of phrases, which as Arrow strings take a fraction of the memory of Python's.
+    """
     tables = []
-    for _, row in shard.iterrows():
+    for _, row in shard.to_pandas().iterrows():
         words, index = _read(row)
-        names = np.array(["", *(word.decode("utf-8") for word in words)], dtype=object)
+        names = pa.array([b"", *words], pa.binary()).cast(pa.string())
         width = len(names)
         single = single_words(index)
         pairs = extend(index, single, left=False)
         known = np.isin(_pair_keys(row["lang"], words, pairs.words), frequent["pair"].to_numpy())
         pairs = Phrases(pairs.words[known], tuple(s[known] for s in pairs.start), pairs.size[known])
-        keys = np.sort(pairs.words[:, 0] * width + pairs.words[:, 1])
-        found = [single, pairs]
-        while found[-1].words.shape[1] < LONGEST and len(found[-1].size):
-            left = len(found) % 2 == 0  # longer ones grow on both sides in turn
-            longer = extend(index, found[-1], left)
+        keys = np.sort(_joined(pairs.words, width))
+        found = single
+        while len(found.size):
+            n = found.words.shape[1]
+            text = pc.binary_join_element_wise(*(names.take(pa.array(found.words[:, k])) for k in range(n)), " ")
+            lang, length = pa.repeat(pa.scalar(row["lang"], pa.string()), len(text)), pa.repeat(pa.scalar(n, pa.int32()), len(text))
+            tables.append(pa.table([lang, text, length, pa.array(found.size, pa.int64())], schema=PHRASE_COUNTS))
+            if n == LONGEST:
+                break
+            if n == 1:
+                found = pairs
+                continue
+            left = n % 2 == 0  # longer ones grow on both sides in turn
+            longer = extend(index, found, left)
             new = longer.words[:, :2] if left else longer.words[:, -2:]
-            kept = np.isin(new[:, 0] * width + new[:, 1], keys)
-            found.append(Phrases(longer.words[kept], tuple(s[kept] for s in longer.start), longer.size[kept]))
-        for phrases in found:
-            text = names[phrases.words[:, 0]]
-            for k in range(1, phrases.words.shape[1]):
-                text = text + " " + names[phrases.words[:, k]]
-            tables.append(pd.DataFrame({"lang": row["lang"], "phrase": text, "n_words": phrases.words.shape[1], "count": phrases.size}))
-    return pd.concat(tables) if tables else pd.DataFrame({"lang": [], "phrase": [], "n_words": [], "count": []})
+            kept = np.isin(_joined(new, width), keys)
+            found = Phrases(longer.words[kept], tuple(s[kept] for s in longer.start), longer.size[kept])
+    return pa.concat_tables(tables) if tables else PHRASE_COUNTS.empty_table()
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -219,7 +245,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     # A pair has one row for each shard at most, however frequent it is.
     in_all = F.sum("count").over(Window.partitionBy("pair"))
     frequent = pairs.withColumn("all", in_all).where(F.col("all") >= least).select("shard", "pair")
-    counted = index.groupBy("shard").cogroup(frequent.groupBy("shard")).applyInPandas(_phrases, COUNTED)
+    counted = index.groupBy("shard").cogroup(frequent.groupBy("shard")).applyInArrow(_phrases, COUNTED)
     return (
         counted.groupBy("lang", "phrase", "n_words")
         .agg(F.sum("count").alias("count"))
