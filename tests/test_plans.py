@@ -82,7 +82,7 @@ def test_date_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,GC=F)]" in plan
 
 
-@pytest.mark.parametrize("name", ["pair_correlations", "lead_lag", "correlated_pairs"])
+@pytest.mark.parametrize("name", ["pair_correlations", "lead_lag", "correlated_pairs", "inverse_pairs"])
 def test_pairs_of_symbols_are_not_shuffled(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert "FlatMapGroupsInPandas" in plan and "Exchange" not in plan.split("FlatMapGroupsInPandas")[0], plan
