@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from pricepanel.llm.compression_quality import score_quality
-from pricepanel.llm.toxicity import ToxicityModel, _Scorer, score_toxicity, train
+from pricepanel.llm.common import id_remainder
+from pricepanel.llm.toxicity import ToxicityModel, _Scorer, learn, score_toxicity, train
 from tests.llm.samples import documents, invented_words
 
 INSULT = "you are a vile gromp and a snarg"  # invented insults
@@ -51,3 +52,17 @@ def test_words_after_a_sentence_mark_without_a_blank_count():
     assert [(a, b) for a, b, _ in offending] == [(8, 13)]
     texts = ["go home.gromp"] * 5 + ["go home"] * 5
     assert "gromp" in train(texts, np.repeat([1.0, 0.0], 5)).weights
+
+
+def test_texts_of_examples_are_learned_from_without_bringing_them_to_the_driver(spark, monkeypatch):
+    texts = [" ".join(invented_words(k, 12)) + (f". {INSULT}" if k % 3 == 0 else "") for k in range(60)]
+    docs = documents(spark, [(k, text, "a") for k, text in enumerate(texts)])
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(60)], "doc_id long, toxic int")
+    ids = [row.doc_id for row in labels.where(id_remainder("doc_id", 4) != 2).orderBy("doc_id").collect()]
+    brought = []
+    for name in ("collect", "toPandas"):
+        whole = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda df, whole=whole: brought.append(df.columns) or whole(df))
+    model = learn(docs, labels)
+    assert brought and not any("text" in columns for columns in brought)
+    assert model == train([texts[k] for k in ids], np.array([float(k % 3 == 0) for k in ids]))
