@@ -199,14 +199,16 @@ def bar_version_history(feed: DataFrame, landing: DataFrame) -> DataFrame:
     A version begins with a key's first batch and wherever a price or the volume differs from
     the batch before; repeated rows change nothing. The versions whose ``first_batch_seq`` is at
     most B and whose ``next_batch_seq`` is null or above B are the raw table as of batch B.
+
+    Rows get the landing time of their batch first: after that, one grouping by key serves all windows.
     """
     values = ["open", "high", "low", "close", "volume"]
     key = Window.partitionBy("ticker", "bar_time").orderBy("batch_seq")
     rows = valid_feed(feed).select("ticker", "bar_time", "batch_seq", F.struct(*values).alias("_bar"))
+    dated = rows.join(landing.select("batch_seq", "landed_at"), "batch_seq", "left")
     begins = ~F.lag("_bar").over(key).eqNullSafe(F.col("_bar"))
-    begun = rows.withColumn("_begins", begins).filter("_begins").drop("_begins")
-    dated = begun.join(landing.select("batch_seq", "landed_at"), "batch_seq", "left")
-    return dated.select(
+    begun = dated.withColumn("_begins", begins).filter("_begins")
+    return begun.select(
         "ticker",
         "bar_time",
         F.row_number().over(key).cast("bigint").alias("version"),

@@ -86,3 +86,13 @@ def test_date_filters_reach_the_scan(spark, sf0001):
 def test_pairs_of_symbols_are_not_shuffled(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert "FlatMapGroupsInPandas" in plan and "Exchange" not in plan.split("FlatMapGroupsInPandas")[0], plan
+
+
+def test_versions_of_bars_are_grouped_by_key_once(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more batches than fit a broadcast
+    try:
+        plan = plan_of(jobs.bar_version_history(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(ticker", plan)) == 1
