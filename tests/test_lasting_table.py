@@ -124,3 +124,18 @@ def test_a_continued_ledger_equals_one_made_at_once(spark, scratch, order):
         landed = feed.filter(feed.batch_seq.isin(seen))
         storage.continue_ledger(landed, os.path.join(scratch, "ledger"))
         assert rows_of(storage.read_ledger(spark, os.path.join(scratch, "ledger"))) == rows_of(op.load_ledger(landed))
+
+
+def test_derived_tables_read_the_changed_keys_from_files(spark, scratch):
+    landing, seen = os.path.join(scratch, "landing"), []
+    storage.land_new_batches(feed_rows(spark, ROWS), landing)
+
+    def after(changed, batch_id):
+        seen.append((changed._jdf.queryExecution().executedPlan().toString(), changed.distinct().count()))
+
+    paths = (os.path.join(scratch, name) for name in ("raw", "checkpoint", "work"))
+    streaming.incremental_refresh(spark, landing, *paths, after_batch=after)
+    [(plan, keys)] = seen
+    assert keys == 3
+    assert "Scan parquet" in plan
+    assert "Join" not in plan
