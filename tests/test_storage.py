@@ -70,6 +70,24 @@ def test_landing_rewrites_only_its_own_batch_folders(spark, scratch):
     assert storage.land_batches(feed.filter("false"), landing).count() == 0
 
 
+def test_small_batches_are_dealt_to_all_tasks_and_a_large_one_to_several(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_A_FILE", 100)
+    row = small_feed(spark).limit(1).drop("batch_seq", "ticker")
+    many = spark.range(1000).select(
+        F.greatest(F.col("id") - 600, F.lit(0)).alias("batch_seq"), F.concat(F.lit("S"), "id").alias("ticker")
+    )
+    feed = many.crossJoin(row).select(*small_feed(spark).columns)
+    landing = os.path.join(scratch, "landing")
+    counts = {r.batch_seq: r.row_count for r in storage.land_batches(feed, landing).collect()}
+    assert counts == {0: 601} | dict.fromkeys(range(1, 400), 1)
+
+    def writers(batch: int) -> set[str]:
+        return {name.split("-")[1] for name in os.listdir(f"{landing}/batch_seq={batch}") if name.startswith("part-")}
+
+    assert len(writers(0)) > 1
+    assert len(set.union(*(writers(batch) for batch in range(1, 400)))) >= spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture(scope="module")
 def tiny_feed(spark, sf0001):
     return jobs.feed(spark, sf0001).cache()
