@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pricepanel import operators as op
+from pricepanel.operators import comoments
 from pricepanel.operators.common import rank_descending
 from pricepanel.operators.technical import window_extreme_hits
 from tests.fixtures import feed_rows
@@ -243,6 +246,26 @@ def test_ticker_beats_class_never_picks_a_lone_symbol(spark):
     assert got == ["A-USD"]
 
 
+def test_series_are_copied_once_for_about_4096_symbols(spark):
+    symbols = spark.range(10_000).select(F.col("id").cast("string").alias("ticker"))
+    blocks = {n: symbols.limit(n).select(comoments.block_count(symbols.limit(n), "ticker")).first()[0] for n in (3_500, 10_000)}
+    assert blocks == {3_500: 1, 10_000: 3}
+
+
+def test_pair_moments_do_not_depend_on_what_is_unpacked_at_once(monkeypatch):
+    made_up = np.random.default_rng(7)
+    days = [np.sort(made_up.choice(60, 40, replace=False)) + 19_000 for _ in range(11)]
+    packed = pd.DataFrame({"_sym": list("ABCDEFGHIJK"), "_steps": [np.diff(d, prepend=0) for d in days]})
+    packed["_values"] = [made_up.normal(size=40) for _ in days]
+    packed = packed.assign(_lb=0, _rb=0, _role=comoments.BOTH)
+    whole = pd.concat(comoments._moments(packed, True)).sort_values(["a", "b"], ignore_index=True)
+    assert len(whole) == 55 and whole["overlap"][0] == len(np.intersect1d(days[0], days[1]))
+    monkeypatch.setattr(comoments, "LEFT_AT_ONCE", 3)
+    monkeypatch.setattr(comoments, "RIGHT_AT_ONCE", 4)
+    parts = pd.concat(comoments._moments(packed, True)).sort_values(["a", "b"], ignore_index=True)
+    pd.testing.assert_frame_equal(whole, parts)
+
+
 def test_blocked_pair_moments_do_not_depend_on_the_block_count(spark, sf001):
     from pricepanel.plans import jobs
 
