@@ -266,6 +266,25 @@ def test_pair_moments_do_not_depend_on_what_is_unpacked_at_once(monkeypatch):
     pd.testing.assert_frame_equal(whole, parts)
 
 
+def test_leads_and_lags_are_read_from_one_copy_of_each_series(spark, monkeypatch):
+    """Two blocks need two copies of a series, whichever of a pair leads."""
+    made_up = np.random.default_rng(3)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(30)]
+    rows = [(name, day, float(made_up.normal())) for name in "ABCDEF" for day in days[ord(name) % 3 :]]
+    df = spark.createDataFrame(rows, "ticker_symbol string, trade_date date, daily_return double")
+
+    def copies(pdf, *_):
+        yield pd.DataFrame({"a": pdf["_sym"], "b": ""}).reindex(columns=comoments.MOMENT_COLUMNS, fill_value=0)
+
+    found = {(r.leader, r.follower): r.lead_lag_correlation for r in op.lead_lag(df, 2, blocks=2).collect()}
+    by_name = {name: pd.Series({day: v for n, day, v in rows if n == name}) for name in "ABCDEF"}
+    assert len(found) == 30
+    for (leader, follower), value in found.items():
+        assert value == pytest.approx(by_name[leader].corr(by_name[follower].shift(-2)))
+    monkeypatch.setattr(comoments, "_moments", copies)
+    assert op.lead_lag(df, 2, blocks=2).count() == 12
+
+
 def test_blocked_pair_moments_do_not_depend_on_the_block_count(spark, sf001):
     from pricepanel.plans import jobs
 
