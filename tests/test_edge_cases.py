@@ -252,6 +252,12 @@ def test_series_are_copied_once_for_about_4096_symbols(spark):
     assert blocks == {3_500: 1, 10_000: 3}
 
 
+def test_more_symbols_make_larger_blocks_before_more_copies(spark):
+    symbols = spark.range(55_000).select(F.col("id").cast("string").alias("ticker"))
+    blocks = {n: symbols.limit(n).select(comoments.block_count(symbols.limit(n), "ticker")).first()[0] for n in (40_000, 55_000)}
+    assert blocks == {40_000: 4, 55_000: 5}
+
+
 def test_pair_moments_do_not_depend_on_what_is_unpacked_at_once(monkeypatch):
     made_up = np.random.default_rng(7)
     days = [np.sort(made_up.choice(60, 40, replace=False)) + 19_000 for _ in range(11)]
