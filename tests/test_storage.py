@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pricepanel import operators as op
 from pricepanel import streaming
 from pricepanel.plans import jobs, storage
-from pricepanel.plans.marts import materialize_marts
+from pricepanel.plans.marts import MARTS, MartInputs, materialize_marts
 from tests.fixtures import feed_rows
 
 
@@ -232,3 +233,15 @@ def test_latest_close_state_follows_restatements_and_ignores_older_bars(spark, s
     bars = op.stage_prices(storage.read_raw_table(spark, table))
     expected = {r.ticker_symbol: (r.last_close, str(r.last_date)) for r in op.latest_close(op.ticker_summary(bars)).collect()}
     assert got == expected
+
+
+def test_marts_on_stored_bars_do_not_shuffle_them_again(spark, tmp_path):
+    rows = [(f"{name}-USD", "Cryptocurrency", dt.date(2024, 1, day), float(day)) for name in "ABC" for day in (1, 2, 3)]
+    bars = spark.createDataFrame(rows, "ticker_symbol string, asset_class string, trade_date date, close_price double")
+    for column in ("open_price", "high_price", "low_price", "trade_volume"):
+        bars = bars.withColumn(column, bars.close_price)
+    tables = spark.catalog.listTables()
+    inputs = MartInputs(bars, str(tmp_path))
+    for mart in (inputs.returns, inputs.features, MARTS["worst_day_recovery"](inputs), MARTS["choppiness"](inputs)):
+        assert "Exchange" not in mart._jdf.queryExecution().executedPlan().toString()
+    assert inputs.returns.count() == 9 and spark.catalog.listTables() == tables
